@@ -89,3 +89,18 @@ def run_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_station_delay_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return stations.station_delay_kpis(t.delays, t.stops)
+
+
+def delay_event_upsert(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Merge the stored delays into a keyed table where the latest row wins."""
+    from delayscope.operators.quality import EVENT_KEY
+    from delayscope.sources.keyed import LatestRowTable
+    from delayscope.sources.tables import DELAY_COLUMNS
+
+    table = LatestRowTable(spark, root, key=list(EVENT_KEY), version=["recorded_at"], columns=list(DELAY_COLUMNS))
+    table.merge(_t(spark, tables_dir).delays, batch_id=0)
+    return table.read()
+
+
+def run_delay_event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_event_upsert(spark, tables_dir, new_work_path(spark, "delay_event_upsert"))
