@@ -22,7 +22,12 @@ def normalise_names(names: pd.Series) -> pd.Series:
 
 @lru_cache(maxsize=1)
 def _name_key_udf():
-    return F.pandas_udf(normalise_names, "string")
+    # Defined here so that it is shipped to the Python workers by value and
+    # executors need not have this package installed.
+    def key(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC").str.strip().str.casefold()
+
+    return F.pandas_udf(key, "string")
 
 
 def station_key(col: str | Column) -> Column:

@@ -115,16 +115,18 @@ def _tick_headways(ticks: DataFrame, group: list[str], sec: str) -> DataFrame:
 def headways(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Minutes since the previous arrival of the same route at the same stop.
 
-    Order within (route, stop) is arrival seconds, then trip_id.  The first
-    call of each group has no headway and is absent; equal times give 0.
+    Order within (route, stop) is arrival seconds, then trip_id (then the
+    time's text, so that differently written equal times order the same way
+    on every run).  The first call of each group has no headway and is
+    absent; equal times give 0.
     """
     calls = _timed_calls(stop_times, trips)
     group = ["route_id", "stop_id"]
-    ticks = _ticks(calls, group, "arrival_sec", ["trip_id", "_seq"]).select(
+    ticks = _ticks(calls, group, "arrival_sec", ["trip_id", "arrival_time", "_seq"]).select(
         *group, "arrival_sec", "_first", "_prev_sec"
     )
     joined = calls.join(ticks, [*group, "arrival_sec"])
-    is_first = F.struct("trip_id", "_seq") == F.col("_first")
+    is_first = F.struct("trip_id", "arrival_time", "_seq") == F.col("_first")
     headway = F.when(is_first, (F.col("arrival_sec") - F.col("_prev_sec")) / 60.0).otherwise(F.lit(0.0))
     return joined.where(~is_first | F.col("_prev_sec").isNotNull()).select(
         "stop_id", "trip_id", "arrival_time", "route_id", "arrival_sec", headway.alias("headway_min")
