@@ -21,6 +21,13 @@ CSV_OPTIONS = {
 }
 
 
+# On reading, an unquoted empty field is null and a quoted one ("") is an
+# empty text.  The reader reports unquoted empty fields as ``nullValue``, so
+# a value that never occurs in data is used for it.
+UNQUOTED_EMPTY = "\u0000"
+READ_BACK_OPTIONS = dict(CSV_OPTIONS, nullValue=UNQUOTED_EMPTY)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as a folder of headered CSV parts."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -28,7 +35,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read an exported CSV folder, typed by ``schema`` or all as text."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**READ_BACK_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)

@@ -41,6 +41,8 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "encoding": "UTF-8",
+    # An unquoted empty field is null, a quoted "" stays an empty text.
+    "nullValue": "\u0000",
 }
 
 
