@@ -181,3 +181,22 @@ def headway_regularity(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
             F.col("std_headway_min") / F.col("avg_headway_min"),
         ),
     )
+
+
+def hourly_service_profile(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Scheduled calls per transport mode and service hour (the timetable's load).
+
+    Calls are counted per (trip, hour) before the trip -> route -> mode
+    joins, so the joins see one partial count per trip and hour.
+    """
+    per_trip = (
+        stop_times.select("trip_id", service_hour("arrival_time").alias("hour"))
+        .groupBy("trip_id", "hour")
+        .agg(F.count(F.lit(1)).alias("_calls"))
+    )
+    modes = trips.select("trip_id", "route_id").join(routes.select("route_id", "route_type"), "route_id")
+    return (
+        per_trip.join(modes, "trip_id")
+        .groupBy("route_type", "hour")
+        .agg(F.sum("_calls").alias("n_calls"), F.count_distinct("trip_id").alias("n_trips"))
+    )

@@ -122,3 +122,25 @@ def late_event_report(delays: DataFrame, limit_min: float = 60.0) -> DataFrame:
         )
         .select("service_date", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"), "max_lateness_min")
     )
+
+
+def route_delay_gain(delays: DataFrame, trips: DataFrame) -> DataFrame:
+    """Where delays build up: per route, how much delay trips gain en route.
+
+    Trip summaries (latest row per call, timed, non-null delays) are joined to
+    the trip's route; per route: observed trips, their mean first and last
+    delay, mean gain (last minus first) and the share of trips that lose time.
+    Trips with a single observed stop have no gain and are left out.
+    """
+    summary = trip_delay_summary(delays).where(F.col("n_stops") >= 2)
+    return (
+        summary.join(trips.select("trip_id", "route_id"), "trip_id")
+        .groupBy("route_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_trips"),
+            F.avg("first_delay_min").alias("avg_first_delay_min"),
+            F.avg("last_delay_min").alias("avg_last_delay_min"),
+            F.avg("delay_gain_min").alias("avg_delay_gain_min"),
+            (F.count_if(F.col("delay_gain_min") > 0) / F.count(F.lit(1))).alias("share_trips_losing_time"),
+        )
+    )

@@ -230,3 +230,8 @@ def run_scenario_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_scenario_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return scenario.scenario_grid(t.routes, t.trips, t.delays_or_empty())
+
+
+def run_hourly_service_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return timetable.hourly_service_profile(t.routes, t.trips, t.stop_times)

@@ -104,3 +104,8 @@ def delay_event_upsert(spark: SparkSession, tables_dir: str, root: str) -> DataF
 
 def run_delay_event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_event_upsert(spark, tables_dir, new_work_path(spark, "delay_event_upsert"))
+
+
+def run_route_delay_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trips.route_delay_gain(t.delays, t.trips)
