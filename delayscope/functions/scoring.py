@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 
 
 def with_max_norms(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add ``columns[src] = src / max(src)`` for every source column."""
-    maxima = df.select(F.struct(*[F.max(src).alias(src) for src in columns]).alias("m")).scalar()
-    out = df
+    """Add ``columns[src] = src / max(src)`` for every source column.
+
+    The divisors (the maxima, or 1 where a maximum is 0) come from one scalar
+    subquery attached once as a struct column, so it is planned and run once.
+    """
+    divisors = df.select(
+        F.struct(
+            *[
+                F.when(F.max(src).isNull() | (F.max(src) == 0), F.lit(1.0)).otherwise(F.max(src).cast("double")).alias(src)
+                for src in columns
+            ]
+        )
+    ).scalar()
+    out = df.withColumn("_divisors", divisors)
     for src, dst in columns.items():
-        top = maxima.getField(src)
-        divisor = F.when(top.isNull() | (top == 0), F.lit(1.0)).otherwise(top.cast("double"))
-        out = out.withColumn(dst, F.col(src).cast("double") / divisor)
-    return out
+        out = out.withColumn(dst, F.col(src).cast("double") / F.col(f"_divisors.{src}"))
+    return out.drop("_divisors")
 
 
 def weighted_sum(weights: dict[str, float]) -> Column:

@@ -98,20 +98,32 @@ def observation_coverage(
 ) -> DataFrame:
     """Share of dated scheduled (date, trip, stop) keys with an observed event.
 
-    Each service's running dates are collected into a list (bounded by the
-    range length) and exploded onto the distinct (trip, stop) pairs.
+    The dated schedule is never materialised: a distinct (trip, stop) pair
+    contributes as many scheduled keys as its trip's service has running
+    dates, and an observed key counts when its pair is scheduled and its
+    service runs on the date.  Work is linear in the distinct pairs plus the
+    events, not in pairs times days.
     """
     running = running_service_dates(calendar, calendar_dates, start, end)
-    date_lists = running.groupBy("service_id").agg(F.collect_list("service_date").alias("_dates"))
-    pairs = stop_times.select("trip_id", "stop_id").distinct()
+    days = running.groupBy("service_id").agg(F.count(F.lit(1)).alias("_days"))
+    pairs = stop_times.select("trip_id", "stop_id").distinct().join(
+        trips.select("trip_id", "route_id", "service_id"), "trip_id"
+    )
     scheduled = (
-        pairs.join(trips.select("trip_id", "route_id", "service_id"), "trip_id")
-        .join(date_lists, "service_id")
-        .select("route_id", "trip_id", "stop_id", F.explode("_dates").alias("service_date"))
+        pairs.join(days, "service_id")
+        .groupBy("route_id")
+        .agg(F.sum("_days").alias("n_scheduled"))
+    )
+    observed_keys = delays.select("service_date", "trip_id", "stop_id").distinct()
+    observed = (
+        observed_keys.join(pairs, ["trip_id", "stop_id"])
+        .join(running, ["service_id", "service_date"], "left_semi")
+        .groupBy("route_id")
+        .agg(F.count(F.lit(1)).alias("n_observed"))
+    )
+    return scheduled.join(observed, "route_id", "left").select(
+        "route_id",
+        F.col("n_scheduled").cast("long"),
+        F.coalesce("n_observed", F.lit(0)).cast("long").alias("n_observed"),
+        (F.coalesce("n_observed", F.lit(0)) / F.col("n_scheduled")).alias("coverage"),
     )
-    observed = delays.select("service_date", "trip_id", "stop_id").distinct().withColumn("_seen", F.lit(1))
-    joined = scheduled.join(observed, ["service_date", "trip_id", "stop_id"], "left")
-    return joined.groupBy("route_id").agg(
-        F.count(F.lit(1)).alias("n_scheduled"),
-        F.count("_seen").alias("n_observed"),
-    ).withColumn("coverage", F.col("n_observed") / F.col("n_scheduled"))

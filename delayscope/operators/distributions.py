@@ -110,14 +110,14 @@ def delay_histogram(delays: DataFrame, bins: int = 40, column: str = "delay_min"
     values gives no rows.
     """
     values = delays.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    # Range and width as one scalar subquery, attached once as a column.
     bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(
         F.struct(
             F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
             F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
-        )
-    ).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    width = (hi - lo) / F.lit(float(bins))
+        ).alias("b")
+    ).select(F.struct("b.lo", ((F.col("b.hi") - F.col("b.lo")) / F.lit(float(bins))).alias("width")).alias("b")).scalar()
+    lo, width = F.col("_b.lo"), F.col("_b.width")
 
     def start(k):
         return lo + (k - 1) * width
@@ -130,9 +130,14 @@ def delay_histogram(delays: DataFrame, bins: int = 40, column: str = "delay_min"
         .when((guess < bins) & (F.col("v") >= start(guess + 1)), guess + 1)
         .otherwise(guess)
     )
-    counts = values.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.withColumn("_b", bounds).select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     spark = delays.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(lo.isNotNull())
+    all_bins = (
+        spark.range(1, bins + 1)
+        .select(F.col("id").cast("int").alias("bin"))
+        .withColumn("_b", bounds)
+        .where(F.col("_b.lo").isNotNull())
+    )
     return all_bins.join(counts, "bin", "left").select(
         "bin",
         start(F.col("bin")).alias("bin_start"),

@@ -49,9 +49,12 @@ def delay_validation(delays: DataFrame, trips: DataFrame) -> DataFrame:
     route_mismatch, actual_mismatch.
     """
     known = trips.select("trip_id", F.col("route_id").alias("_trip_route"), F.lit(True).alias("_known"))
-    joined = delays.join(known, "trip_id", "left")
-    planned = service_seconds("planned_arrival")
-    actual = service_seconds("actual_arrival")
+    # Times are parsed once per row; the checks below only compare numbers.
+    parsed = delays.withColumns(
+        {"_planned": service_seconds("planned_arrival"), "_actual": service_seconds("actual_arrival")}
+    )
+    joined = parsed.join(known, "trip_id", "left")
+    planned, actual = F.col("_planned"), F.col("_actual")
     expected = F.round(F.greatest(planned + F.col("delay_min") * F.lit(60.0), F.lit(0.0)), 0).cast("long")
     issue = (
         F.when(planned.isNull(), "bad_planned_time")
