@@ -31,16 +31,30 @@ def _fields(c: str | Column) -> tuple[Column, Column, Column, Column]:
     return valid, h, m, s
 
 
-def service_seconds(c: str | Column) -> Column:
-    """Seconds since the start of the service day, or null if unparseable."""
+def service_seconds(c: str | Column, strict: bool = False) -> Column:
+    """Seconds since the start of the service day, or null if unparseable.
+
+    With ``strict`` a non-null time that does not parse fails the query.
+    """
     valid, h, m, s = _fields(c)
-    return F.when(valid, h * 3600 + m * 60 + s).cast("long")
+    value = F.when(valid, h * 3600 + m * 60 + s).cast("long")
+    if not strict:
+        return value
+    cc = _col(c)
+    return F.when(cc.isNotNull() & ~valid, F.raise_error(F.concat(F.lit("unparseable service-day time: "), cc)).cast("long")).otherwise(value)
+
 
+def service_hour(c: str | Column, strict: bool = False) -> Column:
+    """The first field of a parseable time as an int (not wrapped), else null.
 
-def service_hour(c: str | Column) -> Column:
-    """The first field of a parseable time as an int (not wrapped), else null."""
+    With ``strict`` a non-null time that does not parse fails the query.
+    """
     valid, h, _, _ = _fields(c)
-    return F.when(valid, h).cast("int")
+    value = F.when(valid, h).cast("int")
+    if not strict:
+        return value
+    cc = _col(c)
+    return F.when(cc.isNotNull() & ~valid, F.raise_error(F.concat(F.lit("unparseable service-day time: "), cc)).cast("int")).otherwise(value)
 
 
 def format_service_time(seconds: str | Column) -> Column:

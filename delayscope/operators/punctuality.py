@@ -56,8 +56,14 @@ def route_measures(delays: DataFrame, count_name: str = "n_events") -> DataFrame
     return delays.groupBy("route_id").agg(*delay_measures(count_name=count_name))
 
 
-def route_delay_kpis(delays: DataFrame, routes: DataFrame) -> DataFrame:
-    """Measures and impact per reported route, with names; null names keep groups."""
+def route_delay_kpis(delays: DataFrame, routes: DataFrame, drop_unnamed: bool = False) -> DataFrame:
+    """Measures and impact per reported route, with names; null names keep groups.
+
+    ``drop_unnamed`` keeps only routes with both names, as the original
+    analysis effectively did (see :func:`route_delay_kpis_named`).
+    """
+    if drop_unnamed:
+        return route_delay_kpis_named(delays, routes)
     measured = route_measures(delays)
     return (
         measured.join(_route_names(routes), "route_id", "left")
@@ -119,10 +125,13 @@ def stop_delay_kpis(delays: DataFrame) -> DataFrame:
     return delays.groupBy("stop_id").agg(*delay_measures(count_name="n_delay_events"))
 
 
-def hour_delay_kpis(delays: DataFrame) -> DataFrame:
-    """Count, mean and severe share per planned service hour (null is a group)."""
+def hour_delay_kpis(delays: DataFrame, strict: bool = False) -> DataFrame:
+    """Count, mean and severe share per planned service hour (null is a group).
+
+    With ``strict`` an unparseable planned time fails the query instead.
+    """
     return (
-        delays.withColumn("hour", service_hour("planned_arrival"))
+        delays.withColumn("hour", service_hour("planned_arrival", strict))
         .groupBy("hour")
         .agg(*delay_measures(with_on_time=False))
     )

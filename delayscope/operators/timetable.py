@@ -75,7 +75,7 @@ def service_time_columns(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def _timed_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+def _timed_calls(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> DataFrame:
     """Calls of known trips with parseable arrival times and a row tag.
 
     ``_seq`` tells exact copies apart; it is assigned right after the scan,
@@ -85,7 +85,7 @@ def _timed_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
         stop_times.select("trip_id", "stop_id", "arrival_time")
         .withColumn("_seq", F.monotonically_increasing_id())
         .join(trips.select("trip_id", "route_id"), "trip_id")
-        .withColumn("arrival_sec", service_seconds("arrival_time"))
+        .withColumn("arrival_sec", service_seconds("arrival_time", strict))
         .where(F.col("arrival_sec").isNotNull())
     )
 
@@ -112,15 +112,16 @@ def _tick_headways(ticks: DataFrame, group: list[str], sec: str) -> DataFrame:
     )
 
 
-def headways(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+def headways(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> DataFrame:
     """Minutes since the previous arrival of the same route at the same stop.
 
     Order within (route, stop) is arrival seconds, then trip_id (then the
     time's text, so that differently written equal times order the same way
     on every run).  The first call of each group has no headway and is
-    absent; equal times give 0.
+    absent; equal times give 0.  Calls with unparseable times are left out,
+    or fail the query with ``strict``.
     """
-    calls = _timed_calls(stop_times, trips)
+    calls = _timed_calls(stop_times, trips, strict)
     group = ["route_id", "stop_id"]
     ticks = _ticks(calls, group, "arrival_sec", ["trip_id", "arrival_time", "_seq"]).select(
         *group, "arrival_sec", "_first", "_prev_sec"
@@ -133,9 +134,9 @@ def headways(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def headway_stats(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+def headway_stats(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> DataFrame:
     """Headway count, mean, median, min and max per route, all stops pooled."""
-    calls = _timed_calls(stop_times, trips).select("route_id", "stop_id", "arrival_sec", "trip_id", "_seq")
+    calls = _timed_calls(stop_times, trips, strict).select("route_id", "stop_id", "arrival_sec", "trip_id", "_seq")
     ticks = _ticks(calls, ["route_id", "stop_id"], "arrival_sec", ["trip_id", "_seq"])
     pairs = _tick_headways(ticks, ["route_id"], "arrival_sec")
     v, f = F.col("v"), F.col("f")

@@ -115,3 +115,21 @@ def test_reference_priority_example(spark):
     summary = {r.metric: r.value for r in scenario.scenario_summary(routes, trips, delays).collect()}
     assert summary == pytest.approx({"baseline_total_delay_min": 4.0, "scenario_total_delay_min": 2.0, "reduction_delay_min": 2.0, "reduction_pct": 0.5})
     assert by(scenario.scenario_routes(routes, trips, delays), "route_id")["a"].scenario_avg_delay_min == pytest.approx(0.5)
+
+
+def test_strict_times_fail_and_lenient_times_drop(spark):
+    st = spark.createDataFrame([("t1", "A", "08:00:00"), ("t2", "A", "abc"), ("t3", "A", None)], "trip_id string, stop_id string, arrival_time string")
+    trips = spark.createDataFrame([("t1", "r1"), ("t2", "r1"), ("t3", "r1")], "trip_id string, route_id string")
+    from delayscope.operators import timetable
+
+    assert timetable.headways(st, trips).count() == 0
+    with pytest.raises(Exception, match="unparseable service-day time: abc"):
+        timetable.headways(st, trips, strict=True).collect()
+    ok = spark.createDataFrame([("t1", "A", "08:00:00"), ("t3", "A", None)], "trip_id string, stop_id string, arrival_time string")
+    assert timetable.headways(ok, trips, strict=True).count() == 0
+
+
+def test_drop_unnamed_reproduces_named_variant(spark):
+    feed = Feed(spark)
+    got = [r.route_id for r in punctuality.route_delay_kpis(feed.delays, feed.routes, drop_unnamed=True).collect()]
+    assert got == ["r2"]
