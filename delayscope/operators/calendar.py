@@ -12,7 +12,6 @@ expanded by exploding each service's (bounded) date list.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

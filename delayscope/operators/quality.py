@@ -109,41 +109,70 @@ def feed_integrity_report(
     calendar_dates: DataFrame,
     delays: DataFrame,
 ) -> DataFrame:
-    """Counts of broken references and repeated rows across the tables."""
-    route_ids = routes.select("route_id").distinct()
-    trip_ids = trips.select("trip_id").distinct()
-    stop_ids = stops.select("stop_id").distinct()
-    services = calendar.select("service_id").unionByName(calendar_dates.select("service_id")).distinct()
+    """Counts of broken references and repeated rows across the tables.
 
-    def count(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("check"), "n_rows")
+    Each large table is read in one pass: its references are flagged with
+    left joins against the distinct ids of the small tables and all its
+    checks are counted in one aggregate.  Repeated rows are all rows minus
+    distinct rows (the distinct count combines map-side).
+    """
+    route_ids = routes.select("route_id").distinct().withColumn("_route_ok", F.lit(True))
+    trip_ids = trips.select("trip_id", F.col("route_id").alias("_trip_route")).withColumn("_trip_ok", F.lit(True))
+    stop_ids = stops.select("stop_id").distinct().withColumn("_stop_ok", F.lit(True))
+    services = (
+        calendar.select("service_id").unionByName(calendar_dates.select("service_id")).distinct()
+        .withColumn("_service_ok", F.lit(True))
+    )
+
+    def rows(**counts: F.Column) -> DataFrame:
+        return F.inline(F.array(*[F.struct(F.lit(k).alias("check"), v.cast("long").alias("n_rows")) for k, v in counts.items()]))
+
+    def missing(flag: str) -> F.Column:
+        return F.count_if(F.col(flag).isNull())
+
+    trip_checks = (
+        trips.join(route_ids, "route_id", "left").join(services, "service_id", "left")
+        .agg(missing("_route_ok").alias("a"), missing("_service_ok").alias("b"))
+        .select(rows(trips_unknown_route=F.col("a"), trips_unknown_service=F.col("b")))
+    )
+    call_checks = (
+        stop_times.select("trip_id", "stop_id")
+        .join(trip_ids.select("trip_id", "_trip_ok").distinct(), "trip_id", "left")
+        .join(stop_ids, "stop_id", "left")
+        .agg(missing("_trip_ok").alias("a"), missing("_stop_ok").alias("b"))
+        .select(rows(stop_times_unknown_trip=F.col("a"), stop_times_unknown_stop=F.col("b")))
+    )
+    parents = stop_ids.select(F.col("stop_id").alias("parent_station"), F.col("_stop_ok").alias("_parent_ok"))
+    stop_checks = (
+        stops.join(parents, "parent_station", "left")
+        .agg(F.count_if(F.col("parent_station").isNotNull() & F.col("_parent_ok").isNull()).alias("a"))
+        .select(rows(stops_unknown_parent=F.col("a")))
+    )
+    mismatch = F.col("route_id").isNotNull() & F.col("_trip_ok").isNotNull() & (F.col("route_id") != F.col("_trip_route"))
+    delay_checks = (
+        delays.select("trip_id", "stop_id", "route_id")
+        .join(trip_ids, "trip_id", "left")
+        .join(stop_ids, "stop_id", "left")
+        .agg(missing("_trip_ok").alias("a"), missing("_stop_ok").alias("b"), F.count_if(mismatch).alias("c"))
+        .select(rows(delays_unknown_trip=F.col("a"), delays_unknown_stop=F.col("b"), delays_route_mismatch=F.col("c")))
+    )
+    used_routes = trips.select("route_id").distinct().withColumn("_used", F.lit(True))
+    used_stops = stop_times.select("stop_id").distinct().withColumn("_used", F.lit(True))
+    unused = (
+        routes.join(used_routes, "route_id", "left").agg(missing("_used").alias("a"))
+        .select(rows(routes_without_trips=F.col("a")))
+        .unionByName(stops.join(used_stops, "stop_id", "left").agg(missing("_used").alias("a")).select(rows(stops_without_calls=F.col("a"))))
+    )
 
     def repeats(name: str, df: DataFrame) -> DataFrame:
         n_distinct = df.distinct().select(F.count(F.lit(1))).scalar()
         return df.agg((F.count(F.lit(1)) - n_distinct).alias("n_rows")).select(F.lit(name).alias("check"), "n_rows")
 
-    trip_routes = trips.select("trip_id", F.col("route_id").alias("_trip_route"))
-    mismatched = delays.where(F.col("route_id").isNotNull()).join(trip_routes, "trip_id").where(
-        F.col("route_id") != F.col("_trip_route")
-    )
-    parents = stops.where(F.col("parent_station").isNotNull()).join(
-        stop_ids.withColumnRenamed("stop_id", "parent_station"), "parent_station", "left_anti"
+    return (
+        trip_checks.unionByName(call_checks)
+        .unionByName(stop_checks)
+        .unionByName(delay_checks)
+        .unionByName(unused)
+        .unionByName(repeats("stop_times_repeated_rows", stop_times))
+        .unionByName(repeats("delays_repeated_rows", delays))
     )
-    parts = [
-        count("trips_unknown_route", trips.join(route_ids, "route_id", "left_anti")),
-        count("trips_unknown_service", trips.join(services, "service_id", "left_anti")),
-        count("stop_times_unknown_trip", stop_times.join(trip_ids, "trip_id", "left_anti")),
-        count("stop_times_unknown_stop", stop_times.join(stop_ids, "stop_id", "left_anti")),
-        count("stops_unknown_parent", parents),
-        count("delays_unknown_trip", delays.join(trip_ids, "trip_id", "left_anti")),
-        count("delays_unknown_stop", delays.join(stop_ids, "stop_id", "left_anti")),
-        count("delays_route_mismatch", mismatched),
-        count("routes_without_trips", routes.join(trips.select("route_id").distinct(), "route_id", "left_anti")),
-        count("stops_without_calls", stops.join(stop_times.select("stop_id").distinct(), "stop_id", "left_anti")),
-        repeats("stop_times_repeated_rows", stop_times),
-        repeats("delays_repeated_rows", delays),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from delayscope.functions.service_time import service_hour, service_seconds
 from delayscope.operators import distributions, findings, punctuality, scenario, scoring

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
 import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from delayscope.sources.delays import ingest_delays
 from delayscope.sources.export import read_csv, write_csv
