@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.functions.ranking import top_k
 from delayscope.operators import punctuality, scenario, scoring, timetable
 from delayscope.session import new_work_path
 from delayscope.sources.export import exported_row_counts, read_csv, write_csv
@@ -33,7 +34,7 @@ def stop_activity_export(t: TransitTables, limit: int = STOP_EXPORT_LIMIT) -> Da
     return timetable.stop_activity(t.stops, t.stop_times).join(F.broadcast(ranked), "stop_id")
 
 
-def kpi_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def kpi_export(spark: SparkSession, tables_dir: str, out_dir: str, stop_limit: int = STOP_EXPORT_LIMIT) -> DataFrame:
     """Route schedule, stop activity (5,000 busiest) and route delay KPIs as CSV.
 
     The delay table is skipped when the store has no delays.
@@ -42,7 +43,7 @@ def kpi_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     t = TransitTables(spark, tables_dir)
     outputs = {
         "route_schedule_kpis": _write(timetable.route_schedule_kpis(t.routes, t.trips), f"{out_dir}/route_schedule_kpis"),
-        "stop_activity_kpis": _write(stop_activity_export(t), f"{out_dir}/stop_activity_kpis"),
+        "stop_activity_kpis": _write(stop_activity_export(t, stop_limit), f"{out_dir}/stop_activity_kpis"),
     }
     if t.has("delays"):
         outputs["delay_kpis_route"] = _write(
@@ -198,8 +199,6 @@ def management_summary(spark: SparkSession, tables_dir: str, out_dir: str, top_n
         F.lit("scenario").alias("section"), F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("subject"), "metric", "value",
     )
-    from delayscope.functions.ranking import top_k
-
     best_routes = top_k(routes, top_n, [F.desc("priority_score"), F.asc("route_id")]).select(
         F.lit("route_priority").alias("section"), "rank",
         F.coalesce("route_short_name", "route_id").alias("subject"),
