@@ -121,7 +121,7 @@ def delay_minutes_regressor(delays: DataFrame, train_until: str = TRAIN_UNTIL, s
     chosen = helpful_cells(train, train_until)
     overall = train.select(F.percentile("delay_min", 0.5)).scalar()
     keyed = _with_medians(test, train)
-    keyed = keyed.join(F.broadcast(chosen), [keyed.route_id.eqNullSafe(chosen.route_id), keyed.hour.eqNullSafe(chosen.hour)], "left").select(
+    keyed = keyed.join(chosen, [keyed.route_id.eqNullSafe(chosen.route_id), keyed.hour.eqNullSafe(chosen.hour)], "left").select(
         keyed["*"], "_use_cell"
     )
     prediction = (
@@ -133,7 +133,7 @@ def delay_minutes_regressor(delays: DataFrame, train_until: str = TRAIN_UNTIL, s
 
 
 def route_baseline_scores(delays: DataFrame, train_until: str = TRAIN_UNTIL) -> DataFrame:
-    """The reference scores: each route's training severe share and median."""
+    """Comparison scores: each route's training severe share and median delay."""
     train, test = split_by_date(model_events(delays), train_until)
     per_route = train.groupBy("route_id").agg(
         F.avg((F.col("delay_min") > 5).cast("double")).alias("baseline_p"),

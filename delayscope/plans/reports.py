@@ -29,9 +29,9 @@ def _write(df: DataFrame, path: str) -> tuple[str, object]:
 
 
 def stop_activity_export(t: TransitTables, limit: int = STOP_EXPORT_LIMIT) -> DataFrame:
-    """The ``limit`` busiest stops (a capped export for map tools)."""
-    ranked = timetable.top_stops(t.stops, t.stop_times, n=limit).select("stop_id")
-    return timetable.stop_activity(t.stops, t.stop_times).join(F.broadcast(ranked), "stop_id")
+    """The ``limit`` busiest stops (a capped export for map tools), ties by stop_id."""
+    active = timetable.stop_activity(t.stops, t.stop_times)
+    return top_k(active, limit, [F.desc("n_arrivals"), F.asc("stop_id")]).select(*active.columns)
 
 
 def kpi_export(spark: SparkSession, tables_dir: str, out_dir: str, stop_limit: int = STOP_EXPORT_LIMIT) -> DataFrame:

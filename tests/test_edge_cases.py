@@ -8,7 +8,7 @@ import pytest
 
 from delayscope.functions.service_time import service_hour, service_seconds
 from delayscope.operators import distributions, findings, punctuality, scenario, scoring
-from tests.fixtures import DELAYS, Feed, by
+from tests.fixtures import DELAY_SCHEMA, DELAYS, Feed, by
 
 D = dt.date(2025, 11, 1)
 
@@ -103,12 +103,12 @@ def test_box_stats_against_numpy(spark):
     assert (got.q1, got.median, got.q3, got.whisker_low, got.whisker_high, got.n_outliers) == pytest.approx((q1, med, q3, low, high, outliers))
 
 
-def test_reference_priority_example(spark):
+def test_priority_and_scenario_worked_example(spark):
     """One route with 4 events of mean 1.0 and 56 trips, the busiest with 3,112."""
     routes = spark.createDataFrame([("a", "A", "Long", 3), ("b", "B", None, 3)], "route_id string, route_short_name string, route_long_name string, route_type int")
     trips = spark.createDataFrame([(f"a{i}", "a") for i in range(56)] + [(f"b{i}", "b") for i in range(3112)], "trip_id string, route_id string")
     rows = [(D, "a0", "S", "a", "08:00:00", None, d, "x") for d in (0.0, 1.0, 1.0, 2.0)]
-    delays = spark.createDataFrame(rows, Feed.__init__.__globals__["DELAY_SCHEMA"])
+    delays = spark.createDataFrame(rows, DELAY_SCHEMA)
     pri = by(scoring.route_priority(routes, trips, delays), "route_id")
     assert pri["a"].priority_score == pytest.approx(0.5 + 0.3 * 56 / 3112) and pri["b"].priority_score == pytest.approx(0.3)
     summary = {r.metric: r.value for r in scenario.scenario_summary(routes, trips, delays).collect()}
