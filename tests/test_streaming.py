@@ -94,3 +94,12 @@ def test_keyed_merge_any_order_and_replay(spark, odd, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     table.compact(4)
     assert table.read().exceptAll(expected).count() == 0
+
+
+def test_alerts_are_raised_once(spark, odd, scratch):
+    landing = f"{scratch}/landing"
+    land(odd.delays, landing, 4)
+    live.streaming_severe_delay_alerts(spark, landing, f"{scratch}/alerts", min_events=3, threshold=0.2, files_per_batch=1)
+    log = spark.read.parquet(f"{scratch}/alerts/alert_log")
+    assert log.count() > 0
+    assert log.groupBy("service_date", "route_id", "hour").count().where(F.col("count") > 1).count() == 0
