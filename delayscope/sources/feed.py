@@ -83,8 +83,8 @@ def _zip_header(spark: SparkSession, feed: str, member: str) -> list[str]:
     return [r["name"] for r in sorted(rows, key=lambda r: r["pos"])]
 
 
-def _read_zip_member(spark: SparkSession, feed: str, member: str) -> DataFrame:
-    if f"{member}.txt" not in _zip_members(spark, feed):
+def _read_zip_member(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> DataFrame:
+    if f"{member}.txt" not in (members if members is not None else _zip_members(spark, feed)):
         raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
     columns = _zip_header(spark, feed, member)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -101,10 +101,14 @@ def _read_zip_member(spark: SparkSession, feed: str, member: str) -> DataFrame:
     return raw.mapInPandas(parse, schema)
 
 
-def read_feed_table(spark: SparkSession, feed: str, member: str) -> DataFrame:
-    """One member of a feed, all columns as text in header order."""
+def read_feed_table(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> DataFrame:
+    """One member of a feed, all columns as text in header order.
+
+    ``members`` may pass an archive's member list already read, so that the
+    archive is not listed again for every member.
+    """
     if _is_zip(feed):
-        return _read_zip_member(spark, feed, member)
+        return _read_zip_member(spark, feed, member, members)
     path = _member_path(feed, member)
     if not _exists(spark, path):
         raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
@@ -121,9 +125,9 @@ def typed_feed_table(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])
 
 
-def _feed_has(spark: SparkSession, feed: str, member: str) -> bool:
+def _feed_has(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> bool:
     if _is_zip(feed):
-        return f"{member}.txt" in _zip_members(spark, feed)
+        return f"{member}.txt" in (members if members is not None else _zip_members(spark, feed))
     return _exists(spark, _member_path(feed, member))
 
 
@@ -134,12 +138,13 @@ def ingest_feed(spark: SparkSession, feed: str, store: str) -> DataFrame:
     optional calendars are skipped.  Returns (table, n_rows, n_columns) read
     back from the store.
     """
+    members = _zip_members(spark, feed) if _is_zip(feed) else None
     for member in REQUIRED_FEED_TABLES:
-        if not _feed_has(spark, feed, member):
+        if not _feed_has(spark, feed, member, members):
             raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
-    present = list(REQUIRED_FEED_TABLES) + [m for m in OPTIONAL_FEED_TABLES if _feed_has(spark, feed, m)]
+    present = list(REQUIRED_FEED_TABLES) + [m for m in OPTIONAL_FEED_TABLES if _feed_has(spark, feed, m, members)]
     for member in present:
-        typed = typed_feed_table(read_feed_table(spark, feed, member), member)
+        typed = typed_feed_table(read_feed_table(spark, feed, member, members), member)
         typed.write.mode("overwrite").parquet(table_path(store, member))
     return stored_table_report(spark, store, present)
 
