@@ -132,3 +132,25 @@ def test_drop_unnamed_reproduces_named_variant(spark):
     feed = Feed(spark)
     got = [r.route_id for r in punctuality.route_delay_kpis(feed.delays, feed.routes, drop_unnamed=True).collect()]
     assert got == ["r2"]
+
+
+def test_time_parsing_matches_python_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(11)
+    alphabet = "0123456789:  \t" + "ab-."
+    samples = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(1500)]
+    samples += [f"{rng.randint(0, 40)}:{rng.randint(0, 70):02d}:{rng.randint(0, 70):02d}" for _ in range(500)]
+    pattern = re.compile(r"\s*(\d+)\s*:\s*(\d+)\s*:\s*(\d+)\s*", re.ASCII)
+
+    def expected(text):
+        m = pattern.fullmatch(text)
+        if not m:
+            return (None, None)
+        h, mi, s = (int(g) for g in m.groups())
+        return (h * 3600 + mi * 60 + s, h)
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "i int, t string")
+    got = {r.i: (r.s, r.h) for r in df.select("i", service_seconds("t").alias("s"), service_hour("t").alias("h")).collect()}
+    assert [got[i] for i in range(len(samples))] == [expected(t) for t in samples]
