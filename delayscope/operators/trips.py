@@ -144,3 +144,41 @@ def route_delay_gain(delays: DataFrame, trips: DataFrame) -> DataFrame:
             (F.count_if(F.col("delay_gain_min") > 0) / F.count(F.lit(1))).alias("share_trips_losing_time"),
         )
     )
+
+
+def segment_run_times(delays: DataFrame, trips: DataFrame) -> DataFrame:
+    """Planned against observed run time between consecutive observed stops.
+
+    Events are reduced to the latest row per call and date; those with
+    parseable planned and actual times are ordered per (service_date, trip)
+    by planned seconds, then stop_id.  Each event after the first gives a
+    segment (previous stop -> stop) with planned and observed run seconds.
+    Per (route of the trip, from_stop_id, to_stop_id): segments, mean planned
+    and observed run minutes, and the mean extra minutes (observed minus
+    planned).  The per-trip window is bounded by the trip's stops.
+    """
+    latest = latest_per_key(delays).drop("route_id")
+    timed = latest.select(
+        "service_date", "trip_id", "stop_id",
+        service_seconds("planned_arrival").alias("planned_sec"),
+        service_seconds("actual_arrival").alias("actual_sec"),
+    ).where(F.col("planned_sec").isNotNull() & F.col("actual_sec").isNotNull())
+    w = Window.partitionBy("service_date", "trip_id").orderBy("planned_sec", "stop_id")
+    segments = timed.select(
+        "trip_id",
+        F.lag("stop_id").over(w).alias("from_stop_id"),
+        F.col("stop_id").alias("to_stop_id"),
+        (F.col("planned_sec") - F.lag("planned_sec").over(w)).alias("_planned"),
+        (F.col("actual_sec") - F.lag("actual_sec").over(w)).alias("_actual"),
+    ).where(F.col("from_stop_id").isNotNull())
+    per_trip_route = trips.select("trip_id", "route_id")
+    return (
+        segments.join(per_trip_route, "trip_id")
+        .groupBy("route_id", "from_stop_id", "to_stop_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_segments"),
+            (F.avg("_planned") / 60.0).alias("avg_planned_min"),
+            (F.avg("_actual") / 60.0).alias("avg_observed_min"),
+            (F.avg(F.col("_actual") - F.col("_planned")) / 60.0).alias("avg_extra_min"),
+        )
+    )

@@ -109,3 +109,8 @@ def run_delay_event_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_route_delay_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return trips.route_delay_gain(t.delays, t.trips)
+
+
+def run_segment_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trips.segment_run_times(t.delays, t.trips)
