@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -55,7 +56,9 @@ def _categorical(df: DataFrame) -> DataFrame:
     )
 
 
-def severe_delay_classifier(delays: DataFrame, train_until: str = TRAIN_UNTIL, reg_param: float = 1e-4, seed: int = 42) -> DataFrame:
+def severe_delay_classifier(
+    delays: DataFrame, train_until: str = TRAIN_UNTIL, reg_param: float = 1e-4, max_iter: int = 30, seed: int = 42
+) -> DataFrame:
     """p_severe for every test arrival from a model fitted on training rows."""
     train, test = split_by_date(model_events(delays), train_until)
     train = _categorical(train).withColumn("label", (F.col("delay_min") > 5).cast("double"))
@@ -65,8 +68,16 @@ def severe_delay_classifier(delays: DataFrame, train_until: str = TRAIN_UNTIL, r
         inputCols=[f"_{c}_ix" for c in FEATURES], outputCols=[f"_{c}_oh" for c in FEATURES], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"_{c}_oh" for c in FEATURES], outputCol="features")
-    lr = LogisticRegression(maxIter=100, regParam=reg_param, elasticNetParam=0.0, standardization=False)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    # On one-hot features the ranking quality stops improving after about 30
+    # L-BFGS iterations (each one a pass over the training rows).
+    lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, standardization=False)
+    # Fitting reads the training rows once per indexer and per iteration;
+    # they are kept for the (eager) fit only and released right after.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     return scored.select(
         "service_date", "trip_id", "stop_id", vector_to_array("probability").getItem(1).alias("p_severe")
