@@ -58,43 +58,49 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 "freq",
             )
         )
-    if numeric:
-        aggs = []
-        for c in numeric:
-            x = F.col(c).cast("double")
-            aggs.append(
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.count(x).alias("count"),
-                    F.avg(x).alias("mean"),
-                    F.stddev_samp(x).alias("std"),
-                    F.min(x).alias("min"),
-                    F.percentile(x, [0.25, 0.5, 0.75]).alias("q"),
-                    F.max(x).alias("max"),
-                )
+    # Numeric and temporal columns share one aggregate pass; each column
+    # becomes one struct of the same shape, unpacked into rows afterwards.
+    stats = []
+    for c in numeric:
+        x = F.col(c).cast("double")
+        stats.append(
+            F.struct(
+                F.lit(c).alias("column"),
+                F.count(x).alias("count"),
+                F.avg(x).alias("mean"),
+                F.stddev_samp(x).alias("std"),
+                F.min(x).alias("min"),
+                F.percentile(x, [0.25, 0.5, 0.75]).alias("q"),
+                F.max(x).alias("max"),
+                F.lit(None).cast("string").alias("min_text"),
+                F.lit(None).cast("string").alias("max_text"),
             )
-        wide = df.agg(*aggs)
-        rows = wide.select(F.inline(F.array(*[F.col(f"`{c}`") for c in wide.columns])))
+        )
+    for f in temporal:
+        fmt = "yyyy-MM-dd" if isinstance(f.dataType, T.DateType) else "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+        stats.append(
+            F.struct(
+                F.lit(f.name).alias("column"),
+                F.count(f.name).alias("count"),
+                F.lit(None).cast("double").alias("mean"),
+                F.lit(None).cast("double").alias("std"),
+                F.lit(None).cast("double").alias("min"),
+                F.lit(None).cast("array<double>").alias("q"),
+                F.lit(None).cast("double").alias("max"),
+                F.date_format(F.min(f.name), fmt).alias("min_text"),
+                F.date_format(F.max(f.name), fmt).alias("max_text"),
+            )
+        )
+    if stats:
+        wide = df.agg(*[s_.alias(f"s{i}") for i, s_ in enumerate(stats)])
+        rows = wide.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(stats))])))
         parts.append(
             rows.select(
                 "column", "count", "mean", "std", "min",
                 F.get("q", 0).alias("q25"), F.get("q", 1).alias("q50"), F.get("q", 2).alias("q75"), "max",
+                "min_text", "max_text",
             )
         )
-    if temporal:
-        aggs = []
-        for f in temporal:
-            fmt = "yyyy-MM-dd" if isinstance(f.dataType, T.DateType) else "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-            aggs.append(
-                F.struct(
-                    F.lit(f.name).alias("column"),
-                    F.count(f.name).alias("count"),
-                    F.date_format(F.min(f.name), fmt).alias("min_text"),
-                    F.date_format(F.max(f.name), fmt).alias("max_text"),
-                )
-            )
-        wide = df.agg(*aggs)
-        parts.append(wide.select(F.inline(F.array(*[F.col(f"`{c}`") for c in wide.columns]))))
     empty = spark.createDataFrame([], PROFILE_SCHEMA)
     out = empty
     for part in parts:
