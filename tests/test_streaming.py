@@ -103,3 +103,15 @@ def test_alerts_are_raised_once(spark, odd, scratch):
     log = spark.read.parquet(f"{scratch}/alerts/alert_log")
     assert log.count() > 0
     assert log.groupBy("service_date", "route_id", "hour").count().where(F.col("count") > 1).count() == 0
+
+
+def test_continuous_mode_keeps_running(spark, odd, scratch):
+    landing = f"{scratch}/landing"
+    land(odd.delays.where(F.col("service_date") < "2025-11-10"), landing, 2)
+    got = live.streaming_stop_delay_kpis(spark, landing, f"{scratch}/live", available_now=False)
+    try:
+        assert got.agg(F.sum("n_events")).first()[0] == odd.delays.where(F.col("service_date") < "2025-11-10").count()
+        assert any(q.isActive for q in spark.streams.active)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
