@@ -42,3 +42,16 @@ def test_headways_sort_no_group_of_calls_in_one_window(spark, data_root):
     assert plan.count("Window [") == 1
     window_input = plan[plan.index("Window ["):]
     assert "Aggregate" in window_input
+
+
+@pytest.mark.parametrize(
+    "job",
+    [kpis.run_stop_delay_kpis, kpis.run_route_delay_kpis, kpis.run_stop_activity, quality.run_station_delay_kpis],
+    ids=lambda j: j.__name__,
+)
+def test_event_aggregates_combine_before_the_shuffle(spark, data_root, job):
+    """A hot key reaches the exchange as one partial row per task."""
+    plan = executed_plan(job(spark, f"{data_root}/sf0.01"))
+    assert "partial_count" in plan
+    first_exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_count" in plan[first_exchange:]
