@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.llm.chat import conversation_digests, format_conversations
 from delayscope.llm.decontaminate import drop_leaks, find_leaks
 from delayscope.llm.mixing import mix_sources, mixed_documents
 from delayscope.llm.simhash import near_duplicates
 from delayscope.llm.token_files import token_checksums, write_token_files
 from delayscope.llm.tokens import count_tokens
+from delayscope.llm.topk import top_k_neighbours
 from delayscope.llm.toxicity import toxicity, train
 from delayscope.session import new_work_path
 
@@ -106,3 +108,15 @@ def write_documents_as_tokens(spark: SparkSession, docs: DataFrame, tables_dir:
     path = new_work_path(spark, "token_files")
     write_token_files(docs, path, tokenizer_file())
     return token_checksums(spark, path)
+
+
+def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return top_k_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, store them, and report what reads back from the stored text."""
+    path = new_work_path(conversations.sparkSession, "formatted_conversations")
+    format_conversations(conversations).write.parquet(path)
+    return conversation_digests(conversations.sparkSession.read.parquet(path))
