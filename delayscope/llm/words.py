@@ -41,11 +41,12 @@ def _to_power(n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words in order: hash, row of the text, and the limits of each row's words."""
+    """Words in order: hash, row of the text, the limits of each row's words, and each word's last byte."""
 
     hashes: np.ndarray
     rows: np.ndarray
     first: np.ndarray
+    endings: np.ndarray | None = None
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of n words in a row, and where each begins; none crosses texts."""
@@ -65,7 +66,7 @@ def hashed_words(texts: pa.Array, table: np.ndarray) -> Words:
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     size = int(offsets[-1] - offsets[0]) if len(texts) else 0
     if not size:
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint8))
     data = table[np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]]
     offsets -= offsets[0]
     edge = np.zeros(size + 1, dtype=bool)
@@ -80,4 +81,4 @@ def hashed_words(texts: pa.Array, table: np.ndarray) -> Words:
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * power[0, :size], out=sums[1:])
     hashes = _mix((sums[ends] - sums[starts]) * power[1, starts])
-    return Words(hashes, np.searchsorted(offsets, starts, side="right") - 1, np.searchsorted(starts, offsets))
+    return Words(hashes, np.searchsorted(offsets, starts, side="right") - 1, np.searchsorted(starts, offsets), data[ends - 1])
