@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayscope.llm.bit_maps import bit_map, marked
 from delayscope.llm.tokens import balanced
 from delayscope.llm.words import MARKS, Words, hashed_words
 from delayscope.session import new_work_path
@@ -32,7 +33,6 @@ CELL_WORDS = 128
 MATCH, CHANGE, GAP = 2, 1, 1
 #: Share of the best possible score at which a passage counts as a copy.
 MIN_SCORE = 0.5
-MAP_BITS = 24
 SCAN_BYTES = 4 << 20
 
 
@@ -68,21 +68,6 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return Words(words, np.zeros(len(words), np.int64), np.array([0, len(words)])).grams(GRAM)[0]
 
 
-def _bit_map(grams: DataFrame) -> np.ndarray:
-    """A bit for each gram; the map has 2 ** MAP_BITS bits whatever their number."""
-    place = F.col("gram").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-    bits = grams.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((gram & {(1 << MAP_BITS) - 1}L) & 63L as int))")).alias("bits"))
-    found = bits.toPandas()
-    out = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
-    out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return out.view(np.uint64)
-
-
-def _marked(grams: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = grams & np.uint64((1 << MAP_BITS) - 1)
-    return np.flatnonzero(bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
-
-
 def _counts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """gram, n: how often the corpus holds the marked grams."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -91,7 +76,7 @@ def _counts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
         for whole in batches:
             for batch in balanced(whole, 0, SCAN_BYTES):
                 grams, _ = _words(batch.column(0)).grams(GRAM)
-                found, n = np.unique(grams[_marked(grams, shared.value)], return_counts=True)
+                found, n = np.unique(grams[marked(grams, shared.value)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -106,7 +91,7 @@ def _passages(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             for batch in balanced(whole, 1, SCAN_BYTES):
                 words = _words(batch.column(1))
                 grams, at = words.grams(GRAM)
-                hits = _marked(grams, shared.value)
+                hits = marked(grams, shared.value)
                 grams, at = grams[hits], at[hits]
                 row = words.rows[at]
                 cell = (at - words.first[row]) // CELL_WORDS
@@ -171,13 +156,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     _parts(benchmark).write.parquet(f"{path}/parts")
     parts = spark.read.parquet(f"{path}/parts")
     grams = parts.select("item_id", "part", F.explode("grams").alias("gram")).distinct()
-    counts = _counts(docs, _bit_map(grams))
+    counts = _counts(docs, bit_map(grams.select("gram")))
     # The rarer half of an item's grams, so that common phrases start no alignment.
     rarity = Window.partitionBy("item_id", "part").orderBy("n", "gram")
     ranked = grams.join(counts, "gram").withColumn("_rank", F.row_number().over(rarity)).withColumn("_of", F.count("*").over(Window.partitionBy("item_id", "part")))
     ranked.where(2 * F.col("_rank") <= F.col("_of") + 1).select("gram", "item_id", "part").write.parquet(f"{path}/seeds")
     seeds = spark.read.parquet(f"{path}/seeds")
-    _passages(docs.where("doc_id IS NOT NULL"), _bit_map(seeds)).write.parquet(f"{path}/passages")
+    _passages(docs.where("doc_id IS NOT NULL"), bit_map(seeds.select("gram"))).write.parquet(f"{path}/passages")
     passages = spark.read.parquet(f"{path}/passages")
 
     met = passages.select("doc_id", "cell", F.explode("grams").alias("gram")).join(seeds, "gram").select("doc_id", "cell", "item_id", "part").distinct()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayscope.llm.gated_network import GatedNetwork
+from delayscope.llm.sampling import bounded_sample
 from delayscope.llm.tokens import balanced
 from delayscope.llm.words import BLANKS, hashed_words
 from delayscope.session import new_work_path
@@ -29,7 +30,7 @@ HEAD_WORDS = 1024
 TAIL_CLASSES = 32
 #: Words whose counts every task holds, at most.
 FREQUENT_WORDS = 1 << 20
-#: Documents the network's weights are trained on, at most (those with the smallest hashes).
+#: Documents the network's weights are trained on, at most (with small hashes of their ids).
 NETWORK_DOCUMENTS = 1500
 SCAN_BYTES = 4 << 20
 END = np.uint64(1)
@@ -132,7 +133,7 @@ def score_documents(docs: DataFrame, learn_from: Column) -> DataFrame:
     np.subtract.at(types, kinds[head], n[head] > 0)
     within = np.log10(tokens + 0.5 * (types + 1))
 
-    chosen = training.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(NETWORK_DOCUMENTS)
+    chosen = bounded_sample(training.select("doc_id", "text"), NETWORK_DOCUMENTS)
     sample = [r.text for r in chosen.collect()]
     hashes, own, first = _tokens(pa.array(sample, pa.string()))
     numbers = vocabulary.look_up(hashes, own)[0].astype(np.int64)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from delayscope.llm.chat import conversation_digests, format_conversations
 from delayscope.llm.decontaminate import drop_leaks, find_leaks
 from delayscope.llm.language_model import score_documents
+from delayscope.llm.long_repeats import remove_long_repeats
 from delayscope.llm.mixing import mix_sources, mixed_documents
 from delayscope.llm.simhash import near_duplicates
 from delayscope.llm.token_files import token_checksums, write_token_files
@@ -127,3 +128,8 @@ def run_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame
     """Log-probability of every document, and whether it was held out of training."""
     scores = score_documents(read_table(spark, tables_dir, "documents"), ~_held_out(5))
     return scores.select("doc_id", _held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when strings of 400 bytes may occur only once."""
+    return remove_long_repeats(read_table(spark, tables_dir, "documents"), 400).drop("kept")

@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delayscope.llm.sampling import bounded_sample
 from delayscope.llm.tokens import balanced, encoder, read_tokenizer
 
-#: Documents the dictionary is trained on (those with the smallest hashes), and its size in bytes.
+#: Documents the dictionary is trained on (with small hashes of their ids), and its size in bytes.
 DICTIONARY_DOCUMENTS = 256
 DICTIONARY_BYTES = 64 << 10
 #: Frames of a block: bytes and documents.
@@ -85,7 +86,7 @@ def write_token_files(
     coder = encoder(*tokenizer)
     width = 2 if max(coder.size, end_id + 1) <= 1 << 16 else 4
     kind = f"<u{width}"
-    sample = narrow.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(DICTIONARY_DOCUMENTS)
+    sample = bounded_sample(narrow, DICTIONARY_DOCUMENTS)
     texts = pa.array([r.text for r in sample.collect()], pa.string())
     dictionary = _train([ids.astype(kind).tobytes() for ids in coder.encode(texts).texts()])
     name = f"{zlib.crc32(dictionary):08x}"

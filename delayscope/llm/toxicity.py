@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delayscope.llm.sampling import bounded_sample
 from delayscope.llm.tokens import balanced
 from delayscope.llm.words import MARKS, hashed_words
 
-#: Labelled documents the model learns from, at most: those with the smallest hashes.
+#: Labelled documents the model learns from, at most (with small hashes of their ids).
 TRAINING_DOCUMENTS = 20_000
 #: Terms are numbers below 2 ** HASH_BITS.
 HASH_BITS = 32
@@ -130,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Factorizati
     unknown).  At most TRAINING_DOCUMENTS documents are used.
     """
     known = labels.where(F.col("toxic").isNotNull() & learn_from).select("doc_id", F.col("toxic").cast("double").alias("toxic"))
-    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), TRAINING_DOCUMENTS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
