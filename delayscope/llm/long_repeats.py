@@ -27,7 +27,7 @@ from delayscope.session import new_work_path
 
 SCAN_BYTES = 2 << 20
 #: Bytes whose suffixes are sorted together, about.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 2 << 20
 _SPANS = pa.list_(pa.int64())
 
 

@@ -22,8 +22,8 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     if length < 8:
         value >>= np.uint64(8 * (8 - length))
     while True:
-        # ``value`` orders the live suffixes within their rank; a rank is the place of its first suffix.
-        order = np.lexsort((value, rank[live])) if reach > 8 else np.argsort(value, kind="stable")
+        # ``value`` orders the live suffixes, by their rank first; a rank is the place of its first suffix.
+        order = np.argsort(value)
         old, value, live = rank[live[order]], value[order], live[order]
         place = np.arange(len(live))
         group = np.ones(len(live), dtype=bool)
@@ -36,7 +36,7 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
             return rank
         step = min(reach, length - reach)
         further = live + step
-        value = np.where(further < n, rank[np.minimum(further, n - 1)] + 1, 0).astype(np.uint64)
+        value = np.where(further < n, rank[np.minimum(further, n - 1)] + 1, 0).astype(np.uint64) | rank[live].astype(np.uint64) << np.uint64(32)
         reach += step
 
 
