@@ -13,10 +13,11 @@ count.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayscope.session import new_work_path
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k in ``rank_col``."""
@@ -26,12 +27,15 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
 
 
 def with_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Every row numbered 1..n in ``order`` (ties must be broken by ``order``)."""
-    tagged = (
-        df.repartitionByRange(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    """Every row numbered 1..n in ``order`` (ties must be broken by ``order``).
+
+    The divided rows are written to the shared checkpoint folder on each call,
+    so the counts and the rows come from the same division, and a later call
+    sees what its tables hold then.
+    """
+    path = new_work_path(df.sparkSession, "ranked")
+    df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: bounded by the partition count, not the data.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

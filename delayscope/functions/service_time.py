@@ -50,7 +50,7 @@ def service_hour(c: str | Column, strict: bool = False) -> Column:
     With ``strict`` a non-null time that does not parse fails the query.
     """
     valid, h, _, _ = _fields(c)
-    value = F.when(valid, h).cast("int")
+    value = F.when(valid, h).try_cast("int")
     if not strict:
         return value
     cc = _col(c)

@@ -46,15 +46,17 @@ def headline_findings(delays: DataFrame, routes: DataFrame) -> DataFrame:
         .unionByName(worst_hour.select(F.lit("worst_hour").alias("finding"), "*"))
     )
     v = F.col("value")
+    # Events without a route can be the worst group; they have no name to show.
+    name = F.coalesce(F.concat(F.lit("Route "), F.col("label")), F.lit("The group of events without a route"))
     message = (
-        F.when(F.col("label").isNull(), F.lit("No delay events are available for this finding."))
+        F.when(F.coalesce("n_events", F.lit(0)) == 0, F.lit("No delay events are available for this finding."))
         .when(
             F.col("finding") == "worst_route_avg",
-            F.format_string("Route %s has the highest mean delay: %.1f minutes over %d events.", F.col("label"), v, F.col("n_events")),
+            F.format_string("%s has the highest mean delay: %.1f minutes over %d events.", name, v, F.col("n_events")),
         )
         .when(
             F.col("finding") == "worst_route_share",
-            F.format_string("Route %s has the highest share of delays over 5 minutes: %.1f%% of %d events.", F.col("label"), v * 100, F.col("n_events")),
+            F.format_string("%s has the highest share of delays over 5 minutes: %.1f%% of %d events.", name, v * 100, F.col("n_events")),
         )
         .otherwise(
             F.format_string("Hour %s has the highest mean delay: %.1f minutes over %d events.", F.col("label"), v, F.col("n_events"))

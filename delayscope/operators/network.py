@@ -11,14 +11,14 @@ so its size does not grow with the number of service days or repeated rows.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayscope.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def _calls(stop_times: DataFrame) -> DataFrame:
     """Distinct (trip, sequence, stop) calls; exact copies add nothing."""
@@ -50,7 +50,7 @@ def stop_network_components(stop_times: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     links = stop_links(stop_times).persist(StorageLevel.MEMORY_AND_DISK)
     labels = stop_times.select(F.col("stop_id").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = links.join(labels, links.src == labels.node).select(F.col("dst").alias("node"), "label")
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
@@ -81,7 +81,7 @@ def stop_reachability(stop_times: DataFrame, source: str) -> DataFrame:
     calls = _calls(stop_times).persist(StorageLevel.MEMORY_AND_DISK)
     reached = spark.createDataFrame([(source, 0)], "stop_id string, min_boardings int").checkpoint()
     frontier = reached.select("stop_id")
-    for k in range(1, MAX_ROUNDS):
+    for k in count(1):
         boards = calls.join(frontier, "stop_id").groupBy("trip_id").agg(F.min("stop_sequence").alias("_board"))
         later = calls.join(boards, "trip_id").where(F.col("stop_sequence") > F.col("_board")).select("stop_id").distinct()
         frontier = later.join(reached, "stop_id", "left_anti").checkpoint()

@@ -73,14 +73,13 @@ def stop_times_validation(stop_times: DataFrame, trips: DataFrame, stops: DataFr
     """Every scheduled call with the first failed check as ``issue``.
 
     Checks: unknown_trip, unknown_stop, bad_time, repeated_row (every exact
-    copy but one).  Copies are told apart by a tag assigned at the scan; the
-    kept copy is the one with the smallest tag, found by an aggregate per
-    distinct row and joined back, so no copy group is sorted in one task.
+    copy but one).  Each distinct row is counted and checked once, and its
+    copies are written out again with the first one kept.
     """
     cols = list(STOP_TIME_COLUMNS)
-    tagged = stop_times.select(*cols).withColumn("_seq", F.monotonically_increasing_id())
+    counted = stop_times.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     with_refs = (
-        tagged.join(trips.select("trip_id", F.lit(True).alias("_trip_ok")).distinct(), "trip_id", "left")
+        counted.join(trips.select("trip_id", F.lit(True).alias("_trip_ok")).distinct(), "trip_id", "left")
         .join(stops.select("stop_id", F.lit(True).alias("_stop_ok")).distinct(), "stop_id", "left")
     )
 
@@ -92,12 +91,9 @@ def stop_times_validation(stop_times: DataFrame, trips: DataFrame, stops: DataFr
         .when(F.col("_stop_ok").isNull(), "unknown_stop")
         .when(bad("arrival_time") | bad("departure_time"), "bad_time")
     )
-    checked = with_refs.withColumn("_early", early)
-    firsts = tagged.groupBy(*cols).agg(F.min("_seq").alias("_first_seq"))
-    null_safe = [checked[c].eqNullSafe(firsts[c]) for c in cols]
-    joined = checked.join(firsts, null_safe, "left").select(checked["*"], firsts["_first_seq"])
-    issue = F.coalesce(F.col("_early"), F.when(F.col("_seq") != F.col("_first_seq"), F.lit("repeated_row")))
-    return joined.select(*cols, issue.alias("issue"))
+    copies = with_refs.withColumn("_early", early).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    issue = F.coalesce(F.col("_early"), F.when(F.col("_copy") > 1, F.lit("repeated_row")))
+    return copies.select(*cols, issue.alias("issue"))
 
 
 def feed_integrity_report(

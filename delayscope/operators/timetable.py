@@ -76,14 +76,9 @@ def service_time_columns(stop_times: DataFrame) -> DataFrame:
 
 
 def _timed_calls(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> DataFrame:
-    """Calls of known trips with parseable arrival times and a row tag.
-
-    ``_seq`` tells exact copies apart; it is assigned right after the scan,
-    so it is stable when a task is recomputed.
-    """
+    """Calls of known trips with parseable arrival times; ``_copies`` is 1 for each row."""
     return (
-        stop_times.select("trip_id", "stop_id", "arrival_time")
-        .withColumn("_seq", F.monotonically_increasing_id())
+        stop_times.select("trip_id", "stop_id", "arrival_time", F.lit(1).alias("_copies"))
         .join(trips.select("trip_id", "route_id"), "trip_id")
         .withColumn("arrival_sec", service_seconds("arrival_time", strict))
         .where(F.col("arrival_sec").isNotNull())
@@ -93,7 +88,7 @@ def _timed_calls(stop_times: DataFrame, trips: DataFrame, strict: bool = False)
 def _ticks(calls: DataFrame, group: list[str], sec: str, first_of: list[str]) -> DataFrame:
     """Distinct seconds per group with call count, first call and previous second."""
     ticks = calls.groupBy(*group, sec).agg(
-        F.count(F.lit(1)).alias("_calls"),
+        F.sum("_copies").alias("_calls"),
         F.min(F.struct(*first_of)).alias("_first"),
     )
     w = Window.partitionBy(*group).orderBy(sec)
@@ -121,13 +116,18 @@ def headways(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> D
     absent; equal times give 0.  Calls with unparseable times are left out,
     or fail the query with ``strict``.
     """
-    calls = _timed_calls(stop_times, trips, strict)
+    # Exact copies are counted, and told apart only when they are written out again.
     group = ["route_id", "stop_id"]
-    ticks = _ticks(calls, group, "arrival_sec", ["trip_id", "arrival_time", "_seq"]).select(
+    calls = (
+        _timed_calls(stop_times, trips, strict)
+        .groupBy(*group, "arrival_sec", "trip_id", "arrival_time")
+        .agg(F.sum("_copies").alias("_copies"))
+    )
+    ticks = _ticks(calls, group, "arrival_sec", ["trip_id", "arrival_time"]).select(
         *group, "arrival_sec", "_first", "_prev_sec"
     )
-    joined = calls.join(ticks, [*group, "arrival_sec"])
-    is_first = F.struct("trip_id", "arrival_time", "_seq") == F.col("_first")
+    joined = calls.join(ticks, [*group, "arrival_sec"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    is_first = (F.struct("trip_id", "arrival_time") == F.col("_first")) & (F.col("_copy") == 1)
     headway = F.when(is_first, (F.col("arrival_sec") - F.col("_prev_sec")) / 60.0).otherwise(F.lit(0.0))
     return joined.where(~is_first | F.col("_prev_sec").isNotNull()).select(
         "stop_id", "trip_id", "arrival_time", "route_id", "arrival_sec", headway.alias("headway_min")
@@ -136,8 +136,8 @@ def headways(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> D
 
 def headway_stats(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> DataFrame:
     """Headway count, mean, median, min and max per route, all stops pooled."""
-    calls = _timed_calls(stop_times, trips, strict).select("route_id", "stop_id", "arrival_sec", "trip_id", "_seq")
-    ticks = _ticks(calls, ["route_id", "stop_id"], "arrival_sec", ["trip_id", "_seq"])
+    calls = _timed_calls(stop_times, trips, strict).select("route_id", "stop_id", "arrival_sec", "trip_id", "_copies")
+    ticks = _ticks(calls, ["route_id", "stop_id"], "arrival_sec", ["trip_id"])
     pairs = _tick_headways(ticks, ["route_id"], "arrival_sec")
     v, f = F.col("v"), F.col("f")
     return pairs.groupBy("route_id").agg(
@@ -155,9 +155,9 @@ def headway_regularity(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     Sums of seconds and squared seconds are exact decimals, so the variance is
     formed without cancellation error and divided once at the end.
     """
-    calls = _timed_calls(stop_times, trips).select("route_id", "stop_id", "arrival_sec", "trip_id", "_seq")
+    calls = _timed_calls(stop_times, trips).select("route_id", "stop_id", "arrival_sec", "trip_id", "_copies")
     group = ["route_id", "stop_id"]
-    ticks = _ticks(calls, group, "arrival_sec", ["trip_id", "_seq"])
+    ticks = _ticks(calls, group, "arrival_sec", ["trip_id"])
     pairs = _tick_headways(ticks, group, "arrival_sec")
     v = F.col("v").cast("decimal(38,0)")
     f = F.col("f").cast("decimal(38,0)")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.functions.ranking import top_k
+from delayscope.functions.ranking import top_k, with_rank
 from delayscope.operators import punctuality, scenario, scoring, timetable
 from delayscope.session import new_work_path
 from delayscope.sources.export import exported_row_counts, read_csv, write_csv
@@ -185,10 +185,10 @@ def end_to_end_refresh(spark: SparkSession, feed: str, delay_file: str, root: st
     return exported_row_counts(spark, outputs, label="output")
 
 
-def management_summary(spark: SparkSession, tables_dir: str, out_dir: str, top_n: int = 5) -> DataFrame:
-    """The what-if totals, the top routes and the top stops in one long table.
+def management_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The what-if totals, all ranked routes and all ranked stops in one long table.
 
-    The three outputs are exported first and collected from the written
+    The three outputs are exported first and collected whole from the written
     files, as the management view reads them.  Rows are
     (section, rank, subject, metric, value).
     """
@@ -199,16 +199,16 @@ def management_summary(spark: SparkSession, tables_dir: str, out_dir: str, top_n
         F.lit("scenario").alias("section"), F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("subject"), "metric", "value",
     )
-    best_routes = top_k(routes, top_n, [F.desc("priority_score"), F.asc("route_id")]).select(
+    ranked_routes = with_rank(routes, [F.desc("priority_score"), F.asc("route_id")]).select(
         F.lit("route_priority").alias("section"), "rank",
         F.coalesce("route_short_name", "route_id").alias("subject"),
         F.lit("priority_score").alias("metric"), F.col("priority_score").alias("value"),
     )
-    best_stops = top_k(stops, top_n, [F.desc("hotspot_score"), F.asc("stop_id")]).select(
+    ranked_stops = with_rank(stops, [F.desc("hotspot_score"), F.asc("stop_id")]).select(
         F.lit("stop_hotspot").alias("section"), "rank", F.col("stop_name").alias("subject"),
         F.lit("hotspot_score").alias("metric"), F.col("hotspot_score").alias("value"),
     )
-    return totals.unionByName(best_routes).unionByName(best_stops)
+    return totals.unionByName(ranked_routes).unionByName(ranked_stops)
 
 
 def run_management_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,9 +34,11 @@ def publish(spark: SparkSession, root: str, run_folder: str) -> None:
     out.write(bytearray(run_folder.rsplit("/", 1)[-1].encode("utf-8")))
     out.close()
     final = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}")
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    # One rename that replaces the old pointer; it fails loudly if it cannot.
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(final), options)
 
 
 def current_run_folder(spark: SparkSession, root: str) -> str | None:
