@@ -180,7 +180,8 @@ def mix_sources(
 
     # One row per source: the weights of a mix are set source by source.
     chosen = _slots(sources.orderBy("source_no").select("source_no", "source_size", "target", "n_blocks").toPandas(), spark, seed, shard_blocks, passes)
-    pieces = chosen.join(held, ["source_no", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
+    # Slots are many more than the shards they are made from, which a size estimate would go by.
+    pieces = chosen.hint("merge").join(held, ["source_no", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
     documents = sized.join(sources.withColumnRenamed("source", "_source"), same).select("doc_id", "source", "size", "source_size", "target")
     return Mix(documents, pieces)
 
