@@ -37,7 +37,7 @@ SCAN_BYTES = 4 << 20
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = hashed_words(pc.utf8_lower(texts), MARKS)
-    return words.hashes >> np.uint64(64 - HASH_BITS), words.rows
+    return (words.hashes >> np.uint64(64 - HASH_BITS)).astype(np.uint32), words.rows
 
 
 @dataclass
@@ -83,17 +83,20 @@ def _association(positive: np.ndarray, n: np.ndarray, labels: np.ndarray) -> np.
 def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 1, rate: float = 0.3, shrink: float = 1e-5) -> FactorizationMachine:
     """Learn from the distinct terms of each document and its label (0 or 1)."""
     sizes = np.fromiter(map(len, documents), np.int64, len(documents))
-    every = np.concatenate(documents) if documents else np.zeros(0, np.uint64)
-    terms, at, n = np.unique(every, return_inverse=True, return_counts=True)
-    positive = np.bincount(at, np.repeat(labels, sizes), len(terms))
+    every = np.concatenate(documents) if documents else np.zeros(0, np.uint32)
+    terms, n = np.unique(every, return_counts=True)
+    labelled, times = np.unique(every[np.repeat(labels > 0, sizes)], return_counts=True)
+    positive = np.zeros(len(terms))
+    positive[np.searchsorted(terms, labelled)] = times
     strength = _association(positive, n, labels)
     kept = np.flatnonzero(strength >= MIN_ASSOCIATION)
     # Terms of which the labels say little so far learn more slowly.
     trust = np.minimum(1, strength[kept] / FULL_TRUST) ** 2
-    number = np.full(len(terms), -1)
-    number[kept] = np.arange(len(kept))
-    at, rows = number[at], np.repeat(np.arange(len(documents)), sizes)
-    rows, at = rows[at >= 0], at[at >= 0]
+    # Most terms are not kept: only the places of kept ones get a row and a number.
+    places = np.flatnonzero(np.isin(every, terms[kept]))
+    at = np.searchsorted(terms[kept], every[places])
+    rows = np.searchsorted(np.cumsum(sizes), places, side="right")
+    del every, places
     first = np.searchsorted(rows, np.arange(len(documents) + 1))
     rng = np.random.default_rng(seed)
     values = np.concatenate([np.zeros((1, len(kept))), rng.normal(0, 0.01, (FACTORS, len(kept)))])
@@ -138,14 +141,14 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Factorizati
             for batch in balanced(whole, 1, SCAN_BYTES):
                 terms, rows = _terms(batch.column(1))
                 first = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-                own = [np.unique(terms[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(own, pa.list_(pa.int64()))], names=["doc_id", "toxic", "terms"])
+                own = [np.unique(terms[a:b]).view(np.int32) for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(own, pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").mapInArrow(read, f"doc_id {kind}, toxic double, terms array<long>")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").mapInArrow(read, f"doc_id {kind}, toxic double, terms array<int>")
     table = rows.toArrow().sort_by([("doc_id", "ascending")])
     lists = table["terms"].combine_chunks()
-    flat, ends = lists.flatten().to_numpy(zero_copy_only=False).astype(np.uint64), np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    flat, ends = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint32), np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     return fit(np.split(flat, ends[:-1]) if len(ends) else [], table["toxic"].to_numpy())
 
 
