@@ -105,7 +105,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 1, rate: fl
     bias = float(np.log(share / (1 - share)))
     for _ in range(EPOCHS):
         order = rng.permutation(len(documents))
-        for some in np.array_split(order, max(1, len(order) // 256)):
+        for some in np.array_split(order, max(32, len(order) // 256)):
             if not len(some):
                 continue
             own = np.concatenate([np.arange(first[i], first[i + 1]) for i in some])
