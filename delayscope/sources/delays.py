@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.sources.feed import READ_OPTIONS
+from delayscope.session import new_work_path
+from delayscope.sources.headered_text import exact_cast, read_headered_text
 from delayscope.sources.tables import DELAY_COLUMNS, DELAYS_SCHEMA, table_path
 
 TIMESTAMP_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss")
@@ -13,14 +14,15 @@ TIMESTAMP_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss.SSSSS
 
 def read_delay_file(spark: SparkSession, path: str) -> DataFrame:
     """A headered delay CSV, all text, bound by header name."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return read_headered_text(spark, path)
 
 
 def typed_delays(raw: DataFrame, trips: DataFrame | None = None) -> DataFrame:
     """Cast the delay columns by name; fill a missing route_id from trips.
 
     ``service_date`` becomes a date, ``delay_min`` a double (fractions
-    allowed), ``recorded_at`` a timestamp; other columns keep their text.
+    allowed), ``recorded_at`` a timestamp, and text that is no such value fails
+    the job; other columns keep their text.
     A present route_id is never changed.
     """
     df = raw
@@ -30,18 +32,16 @@ def typed_delays(raw: DataFrame, trips: DataFrame | None = None) -> DataFrame:
         else:
             df = df.join(trips.select("trip_id", F.col("route_id")), "trip_id", "left")
     if "recorded_at" not in df.columns:
-        df = df.withColumn("recorded_at", F.lit(None).cast("timestamp"))
+        df = df.withColumn("recorded_at", F.lit(None).cast("string"))
     ts = F.coalesce(*[F.try_to_timestamp(F.col("recorded_at").cast("string"), F.lit(p)) for p in TIMESTAMP_PATTERNS])
-    casts = {
-        "service_date": F.to_date(F.col("service_date").cast("string")),
-        "delay_min": F.col("delay_min").try_cast("double"),
-        "recorded_at": ts,
-    }
     types = {f.name: f.dataType for f in DELAYS_SCHEMA.fields}
-    return df.select(*[casts.get(c, F.col(c)).cast(types[c]).alias(c) for c in DELAY_COLUMNS])
+    parsed = {"service_date": F.col("service_date").try_cast("date"), "delay_min": None, "recorded_at": ts}
+    return df.select(*[exact_cast(c, types[c], parsed[c]) if c in parsed else F.col(c).cast(types[c]) for c in DELAY_COLUMNS])
 
 
 def ingest_delays(spark: SparkSession, path: str, store: str, trips: DataFrame | None = None) -> DataFrame:
-    """Replace the stored delays table with the rows of a delay CSV."""
-    typed_delays(read_delay_file(spark, path), trips).write.mode("overwrite").parquet(table_path(store, "delays"))
+    """Replace the stored delays table with the rows of a delay CSV, once all of them are read."""
+    loaded = new_work_path(spark, "delays")
+    typed_delays(read_delay_file(spark, path), trips).write.parquet(loaded)
+    spark.read.parquet(loaded).write.mode("overwrite").parquet(table_path(store, "delays"))
     return spark.read.parquet(table_path(store, "delays"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from delayscope.sources.headered_text import spans_lines
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -35,7 +37,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read an exported CSV folder, typed by ``schema`` or all as text."""
-    reader = spark.read.options(**READ_BACK_OPTIONS)
+    reader = spark.read.options(**READ_BACK_OPTIONS).option("multiLine", str(spans_lines(spark, path)).lower())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)

@@ -7,24 +7,28 @@ parts) or a ZIP archive of such members.
 Columns always bind by header name, never by position, and values keep their
 exact text: ids keep leading zeros, ``NA`` stays text, blanks, case and
 Unicode form are untouched; an empty field is null.  Known columns are cast
-to their types when stored; unknown columns are kept as text.
+to their types when stored, and text that is no such value fails the load;
+unknown columns are kept as text.
 
-Folder members are read by Spark's CSV reader, split across tasks.  A ZIP
-member cannot be split, so each archive is parsed by one Python task with
-``mapInPandas`` and written to Parquet straight away; large feeds should be
-unpacked first.
+Members are read by Spark's CSV reader, split across tasks.  A ZIP member is
+first unpacked to the shared work folder, by one task per archive and in blocks
+of lines.  Spark holds an archive's compressed bytes in one row, so archives of
+2 GB and more should arrive unpacked.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from delayscope.session import new_work_path
+from delayscope.sources.headered_text import exact_cast, read_headered_text
 from delayscope.sources.tables import (
     FEED_TYPES,
     OPTIONAL_FEED_TABLES,
@@ -33,17 +37,8 @@ from delayscope.sources.tables import (
     table_path,
 )
 
-BOM = "\ufeff"
-READ_OPTIONS = {
-    "header": "true",
-    "inferSchema": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
-    "encoding": "UTF-8",
-    # An unquoted empty field is null, a quoted "" stays an empty text.
-    "nullValue": "\u0000",
-}
+#: Bytes of a ZIP member that are unpacked together, up to the end of a line.
+UNPACK_BYTES = 1 << 20
 
 
 class MissingFeedMember(FileNotFoundError):
@@ -69,36 +64,22 @@ def _zip_members(spark: SparkSession, feed: str) -> list[str]:
     return [r["name"] for r in raw.mapInPandas(names, "name string").collect()]
 
 
-def _zip_header(spark: SparkSession, feed: str, member: str) -> list[str]:
-    def header(batches):
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(f"{member}.txt") as f:
-                    first = io.TextIOWrapper(f, encoding="utf-8-sig", newline="").readline()
-                    cols = pd.read_csv(io.StringIO(first), dtype=str, keep_default_na=False).columns
-                    yield pd.DataFrame({"pos": range(len(cols)), "name": list(cols)})
-
-    raw = spark.read.format("binaryFile").load(feed).select("content")
-    rows = raw.mapInPandas(header, "pos int, name string").collect()
-    return [r["name"] for r in sorted(rows, key=lambda r: r["pos"])]
-
-
-def _read_zip_member(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> DataFrame:
+def _unpack(spark: SparkSession, feed: str, member: str, members: list[str] | None) -> str:
+    """Copy a ZIP member to the shared work folder; returns its folder."""
     if f"{member}.txt" not in (members if members is not None else _zip_members(spark, feed)):
         raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
-    columns = _zip_header(spark, feed, member)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
-    def parse(batches):
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(f"{member}.txt") as f:
-                    text = io.TextIOWrapper(f, encoding="utf-8-sig", newline="")
-                    for chunk in pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""], chunksize=100_000):
-                        yield chunk[columns].astype(object).where(chunk[columns].notna(), None)
+            for content in batch.column(0):
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive, archive.open(f"{member}.txt") as f:
+                    while block := f.read(UNPACK_BYTES) + f.readline():
+                        yield pa.RecordBatch.from_arrays([pa.array([block.removesuffix(b"\n")], pa.binary())], names=["value"])
 
+    path = new_work_path(spark, f"unpacked/{member}")
     raw = spark.read.format("binaryFile").load(feed).select("content")
-    return raw.mapInPandas(parse, schema)
+    raw.mapInArrow(lines, "value binary").select(F.col("value").cast("string")).write.text(path)
+    return path
 
 
 def read_feed_table(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> DataFrame:
@@ -108,21 +89,17 @@ def read_feed_table(spark: SparkSession, feed: str, member: str, members: list[s
     archive is not listed again for every member.
     """
     if _is_zip(feed):
-        return _read_zip_member(spark, feed, member, members)
+        return read_headered_text(spark, _unpack(spark, feed, member, members))
     path = _member_path(feed, member)
     if not _exists(spark, path):
         raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
-    df = spark.read.options(**READ_OPTIONS).csv(path)
-    first = df.columns[0] if df.columns else None
-    if first and first.startswith(BOM):
-        df = df.withColumnRenamed(first, first[len(BOM):])
-    return df
+    return read_headered_text(spark, path)
 
 
 def typed_feed_table(df: DataFrame, table: str) -> DataFrame:
     """Cast the known columns of a text member by name; others stay text."""
     types = FEED_TYPES.get(table, {})
-    return df.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])
+    return df.select(*[exact_cast(c, types[c]) if c in types else F.col(f"`{c}`") for c in df.columns])
 
 
 def _feed_has(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> bool:
@@ -134,18 +111,20 @@ def _feed_has(spark: SparkSession, feed: str, member: str, members: list[str] |
 def ingest_feed(spark: SparkSession, feed: str, store: str) -> DataFrame:
     """Store every present feed table under its name, replacing older ones.
 
-    A missing required member fails before anything is written; missing
-    optional calendars are skipped.  Returns (table, n_rows, n_columns) read
-    back from the store.
+    A missing required member, or text that does not fit its column's type,
+    fails before any stored table is replaced; missing optional calendars are
+    skipped.  Returns (table, n_rows, n_columns) read back from the store.
     """
     members = _zip_members(spark, feed) if _is_zip(feed) else None
     for member in REQUIRED_FEED_TABLES:
         if not _feed_has(spark, feed, member, members):
             raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
     present = list(REQUIRED_FEED_TABLES) + [m for m in OPTIONAL_FEED_TABLES if _feed_has(spark, feed, m, members)]
+    loaded = new_work_path(spark, "feed")
+    for member in present:
+        typed_feed_table(read_feed_table(spark, feed, member, members), member).write.parquet(table_path(loaded, member))
     for member in present:
-        typed = typed_feed_table(read_feed_table(spark, feed, member, members), member)
-        typed.write.mode("overwrite").parquet(table_path(store, member))
+        spark.read.parquet(table_path(loaded, member)).write.mode("overwrite").parquet(table_path(store, member))
     return stored_table_report(spark, store, present)
 
 

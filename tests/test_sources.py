@@ -73,6 +73,40 @@ def test_ingest_feed(spark, scratch, kind):
     assert TransitTables(spark, store).stop_times.count() == 1
 
 
+def test_parts_bind_by_their_own_header(spark, scratch):
+    # Made-up parts of one member: other column orders, a byte-order mark, a missing column.
+    parts = {
+        "part 0.csv": "route_id,route_short_name,route_type\n1,one,3\n",
+        "part-1.csv": "\ufeffroute_short_name,route_type,route_id\ntwo,3,2\n\"t\nwo\",3,22\n",
+        "part-2.csv": "route_type,route_id\n3,3\n",
+    }
+    make_feed_dir(f"{scratch}/feed/routes.txt", parts)
+    routes = read_feed_table(spark, f"{scratch}/feed", "routes")
+    assert routes.columns == ["route_id", "route_short_name", "route_type"]
+    assert sorted((r.route_id, r.route_short_name) for r in routes.collect()) == [("1", "one"), ("2", "two"), ("22", "t\nwo"), ("3", None)]
+
+
+@pytest.mark.parametrize("kind", ["folder", "zip"])
+def test_values_of_several_lines_stay_whole(spark, scratch, kind):
+    # A made-up stop name with line breaks of both kinds.
+    members = dict(MEMBERS, **{"stops.txt": 'stop_id,stop_name,stop_lat,stop_lon\n1,"Old\nTown, ""A""\r\nEast",1,2\n2,b,,\n'})
+    feed = make_feed_dir(f"{scratch}/feed", members) if kind == "folder" else make_zip(f"{scratch}/feed.zip", members)
+    got = {r.stop_id: r.stop_name for r in read_feed_table(spark, feed, "stops").collect()}
+    assert got == {"1": 'Old\nTown, "A"\r\nEast', "2": "b"}
+
+
+def test_text_that_is_no_number_fails_and_keeps_the_store(spark, scratch):
+    head = "trip_id,arrival_time,stop_id,stop_sequence\n"
+    store = f"{scratch}/store"
+    good = dict(MEMBERS, **{"stop_times.txt": head + "T1,08:00:00,0041,1.0\nT1,08:05:00,0042, \n"})
+    ingest_feed(spark, make_feed_dir(f"{scratch}/good", good), store)
+    bad = dict(MEMBERS, **{"routes.txt": "route_id,route_type\n9,3\n", "stop_times.txt": head + "T1,08:00:00,0041,first\n"})
+    with pytest.raises(Exception, match="stop_sequence holds text that is no int: first"):
+        ingest_feed(spark, make_feed_dir(f"{scratch}/bad", bad), store)
+    t = TransitTables(spark, store)
+    assert t.routes.count() == 2 and sorted(r.stop_sequence or 0 for r in t.stop_times.collect()) == [0, 1]
+
+
 def test_ingest_feed_fails_on_missing_required_member(spark, scratch):
     members = {k: v for k, v in MEMBERS.items() if k != "stops.txt"}
     with pytest.raises(MissingFeedMember, match="stops.txt"):
@@ -102,7 +136,7 @@ def test_ingest_delays_types_and_route_fill(spark, scratch):
 
 def test_csv_round_trip(spark, scratch):
     rows = [("a", " lead", 'q"uote', 1.0000000001, dt.datetime(2025, 11, 3, 1, 2, 3, 456789), dt.date(2025, 11, 3), True),
-            ("b", None, "", None, None, None, False)]
+            ("b", None, "", None, None, None, False), ("c", "two\nlines", "\r\n", None, None, None, True)]
     df = spark.createDataFrame(rows, "k string, s string, t string, x double, ts timestamp, d date, flag boolean")
     write_csv(df, f"{scratch}/out")
     back = read_csv(spark, f"{scratch}/out", df.schema)
