@@ -11,11 +11,15 @@ The measures are decomposable, so they are also offered as partial sums that
 can be computed per fine key (route, stop), joined to a dimension table and
 re-aggregated per coarse key (mode, station).  Aggregating before the join
 keeps the join small and turns a hot key into one partial row per task.
+
+``summed_events`` reduces the event table once to partial sums per call.  The
+KPI operators take its rows in place of events, so that a report with many
+tables reads the events once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEVERE_MINUTES = 5.0
@@ -53,6 +57,25 @@ def partial_measures(delay: str = "delay_min") -> list[Column]:
     ]
 
 
+def summed_events(delays: DataFrame) -> DataFrame:
+    """Partial sums per route, trip, stop and planned time, over all service dates."""
+    return delays.groupBy("route_id", "trip_id", "stop_id", "planned_arrival").agg(*partial_measures())
+
+
+def partials_of(rows: DataFrame) -> list[Column]:
+    """Aggregate expressions for partial sums over events or summed events."""
+    return merge_partials() if "_n" in rows.columns else partial_measures()
+
+
+def measures_per(rows: DataFrame, key: str | Column, count_name: str = "n_events", with_on_time: bool = True) -> DataFrame:
+    """The measures per ``key`` over events or summed events."""
+    grouped = rows.groupBy(key)
+    if "_n" not in rows.columns:
+        return grouped.agg(*delay_measures(count_name=count_name, with_on_time=with_on_time))
+    sums = grouped.agg(*merge_partials())
+    return sums.select(*[c for c in sums.columns if c not in PARTIAL_COLUMNS], *finish_partials(count_name, with_on_time))
+
+
 def merge_partials() -> list[Column]:
     """Aggregate expressions that add partial sums of several groups."""
     return [F.sum(c).alias(c) for c in PARTIAL_COLUMNS]

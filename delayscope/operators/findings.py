@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from delayscope.operators.punctuality import hour_delay_kpis, route_delay_kpis
 
 
-def _pick(grouped: DataFrame, key: list[F.Column], payload: list[F.Column]) -> DataFrame:
-    best = grouped.agg(F.min(F.struct(*key, F.struct(*payload).alias("p"))).alias("best"))
-    return best.select("best.p.*")
+def _worst(value: F.Column, ties: list[F.Column], label: F.Column, finding: str) -> F.Column:
+    """Aggregate: the row with the largest ``value`` (nulls last) as a finding."""
+    keys = [value.isNull(), -F.coalesce(value, F.lit(0.0)), *ties]
+    row = F.struct(label.alias("label"), value.alias("value"), F.col("n_events"))
+    best = F.min(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)], row.alias("row"))).getField("row")
+    return F.struct(F.lit(finding).alias("finding"), *[best.getField(c).alias(c) for c in ("label", "value", "n_events")])
 
 
 def headline_findings(delays: DataFrame, routes: DataFrame) -> DataFrame:
@@ -23,28 +26,13 @@ def headline_findings(delays: DataFrame, routes: DataFrame) -> DataFrame:
     by_route = route_delay_kpis(delays, routes)
     label = F.coalesce(F.col("route_short_name"), F.col("route_id"))
     avg, share = F.col("avg_delay_min"), F.col("share_over_5min")
-    rid = F.col("route_id")
-    worst_avg = _pick(
-        by_route,
-        [avg.isNull().alias("k0"), (-F.coalesce(avg, F.lit(0.0))).alias("k1"), rid.isNull().alias("k2"), rid.alias("k3")],
-        [label.alias("label"), avg.alias("value"), F.col("n_events")],
-    )
-    worst_share = _pick(
-        by_route,
-        [share.isNull().alias("k0"), (-F.coalesce(share, F.lit(0.0))).alias("k1"), rid.isNull().alias("k2"), rid.alias("k3")],
-        [label.alias("label"), share.alias("value"), F.col("n_events")],
+    route = [F.col("route_id").isNull(), F.col("route_id")]
+    worst_routes = by_route.select(
+        F.array(_worst(avg, route, label, "worst_route_avg"), _worst(share, route, label, "worst_route_share")).alias("rows")
     )
     by_hour = hour_delay_kpis(delays).where(F.col("hour").isNotNull())
-    worst_hour = _pick(
-        by_hour,
-        [avg.isNull().alias("k0"), (-F.coalesce(avg, F.lit(0.0))).alias("k1"), F.col("hour").alias("k2")],
-        [F.col("hour").cast("string").alias("label"), avg.alias("value"), F.col("n_events")],
-    )
-    rows = (
-        worst_avg.select(F.lit("worst_route_avg").alias("finding"), "*")
-        .unionByName(worst_share.select(F.lit("worst_route_share").alias("finding"), "*"))
-        .unionByName(worst_hour.select(F.lit("worst_hour").alias("finding"), "*"))
-    )
+    worst_hour = by_hour.select(F.array(_worst(avg, [F.col("hour")], F.col("hour").cast("string"), "worst_hour")).alias("rows"))
+    rows = worst_routes.unionByName(worst_hour).select(F.inline("rows"))
     v = F.col("value")
     # Events without a route can be the worst group; they have no name to show.
     name = F.coalesce(F.concat(F.lit("Route "), F.col("label")), F.lit("The group of events without a route"))

@@ -16,8 +16,10 @@ from delayscope.functions.measures import (
     delay_measures,
     finish_partials,
     impact,
+    measures_per,
     merge_partials,
     partial_measures,
+    partials_of,
 )
 from delayscope.functions.ranking import top_k
 from delayscope.functions.service_time import service_hour
@@ -53,14 +55,14 @@ def delay_summary(delays: DataFrame) -> DataFrame:
 
 def route_measures(delays: DataFrame, count_name: str = "n_events") -> DataFrame:
     """The four measures per the event's own route_id (null is one group)."""
-    return delays.groupBy("route_id").agg(*delay_measures(count_name=count_name))
+    return measures_per(delays, "route_id", count_name)
 
 
 def route_delay_kpis(delays: DataFrame, routes: DataFrame, drop_unnamed: bool = False) -> DataFrame:
     """Measures and impact per reported route, with names; null names keep groups.
 
-    ``drop_unnamed`` keeps only routes with both names, as the original
-    analysis effectively did (see :func:`route_delay_kpis_named`).
+    ``drop_unnamed`` keeps only routes with both names (see
+    :func:`route_delay_kpis_named`).
     """
     if drop_unnamed:
         return route_delay_kpis_named(delays, routes)
@@ -82,8 +84,7 @@ def route_delay_kpis(delays: DataFrame, routes: DataFrame, drop_unnamed: bool =
 def route_delay_kpis_named(delays: DataFrame, routes: DataFrame) -> DataFrame:
     """As :func:`route_delay_kpis`, but only routes with both names set.
 
-    This reproduces the original analysis, which grouped on both names and so
-    silently dropped every route without a long name.
+    Routes without a short or a long name are left out with all their events.
     """
     named = _route_names(routes).where(
         F.col("route_short_name").isNotNull() & F.col("route_long_name").isNotNull()
@@ -109,7 +110,7 @@ def route_delay_kpis_via_trips(delays: DataFrame, trips: DataFrame, routes: Data
     Events are aggregated per trip first; the trip -> route join and the
     route regrouping then run on one partial row per trip.
     """
-    per_trip = delays.groupBy("trip_id").agg(*partial_measures())
+    per_trip = delays.groupBy("trip_id").agg(*partials_of(delays))
     per_route = (
         per_trip.join(trips.select("trip_id", "route_id"), "trip_id")
         .groupBy("route_id")
@@ -122,7 +123,7 @@ def route_delay_kpis_via_trips(delays: DataFrame, trips: DataFrame, routes: Data
 
 def stop_delay_kpis(delays: DataFrame) -> DataFrame:
     """The four measures per stop_id of the events."""
-    return delays.groupBy("stop_id").agg(*delay_measures(count_name="n_delay_events"))
+    return measures_per(delays, "stop_id", "n_delay_events")
 
 
 def hour_delay_kpis(delays: DataFrame, strict: bool = False) -> DataFrame:
@@ -130,11 +131,7 @@ def hour_delay_kpis(delays: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict`` an unparseable planned time fails the query instead.
     """
-    return (
-        delays.withColumn("hour", service_hour("planned_arrival", strict))
-        .groupBy("hour")
-        .agg(*delay_measures(with_on_time=False))
-    )
+    return measures_per(delays, service_hour("planned_arrival", strict).alias("hour"), with_on_time=False)
 
 
 def daily_route_delay_kpis(delays: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.functions.measures import delay_measures
+from delayscope.functions.measures import measures_per
 from delayscope.functions.ranking import top_k, with_rank
 from delayscope.functions.scoring import weighted_sum, with_max_norms
 from delayscope.operators.timetable import route_schedule_kpis, stop_activity
@@ -39,7 +39,7 @@ def route_priority_scores(
     """Every route with trips, scored by impact, trip volume and severe share."""
     weights = weights or ROUTE_WEIGHTS
     scheduled = route_schedule_kpis(routes, trips)
-    measured = delays.groupBy("route_id").agg(*delay_measures())
+    measured = measures_per(delays, "route_id")
     scored = (
         scheduled.join(measured, "route_id", "left")
         .fillna(0, subset=["n_events"])
@@ -83,7 +83,7 @@ def stop_hotspot_scores(
     """
     weights = weights or STOP_WEIGHTS
     active = stop_activity(stops, stop_times)
-    measured = delays.groupBy("stop_id").agg(*delay_measures(count_name="n_delay_events"))
+    measured = measures_per(delays, "stop_id", "n_delay_events")
     scored = (
         active.join(measured, "stop_id", "left")
         .fillna(0, subset=["n_delay_events"])

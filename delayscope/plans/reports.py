@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.functions.measures import summed_events
 from delayscope.functions.ranking import top_k, with_rank
 from delayscope.operators import punctuality, scenario, scoring, timetable
 from delayscope.session import new_work_path
@@ -23,6 +24,13 @@ from delayscope.sources.tables import TransitTables
 STOP_EXPORT_LIMIT = 5000
 
 
+def _summed(delays: DataFrame) -> DataFrame:
+    """The events' partial sums, written once for all tables of a report."""
+    path = new_work_path(delays.sparkSession, "summed_events")
+    summed_events(delays).write.parquet(path)
+    return delays.sparkSession.read.parquet(path)
+
+
 def _write(df: DataFrame, path: str) -> tuple[str, object]:
     write_csv(df, path)
     return path, df.schema
@@ -59,8 +67,9 @@ def run_kpi_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def punctuality_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Route delay KPIs with impact, and hourly KPIs, written as CSV."""
     t = TransitTables(spark, tables_dir)
-    path, schema = _write(punctuality.route_delay_kpis(t.delays, t.routes), f"{out_dir}/route_delay_kpis")
-    _write(punctuality.hour_delay_kpis(t.delays), f"{out_dir}/hour_delay_kpis")
+    delays = _summed(t.delays)
+    path, schema = _write(punctuality.route_delay_kpis(delays, t.routes), f"{out_dir}/route_delay_kpis")
+    _write(punctuality.hour_delay_kpis(delays), f"{out_dir}/hour_delay_kpis")
     return read_csv(spark, path, schema)
 
 
@@ -107,7 +116,7 @@ def run_stop_hotspot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scenario_report(spark: SparkSession, tables_dir: str, out_dir: str, top_n: int = 10, factor: float = 0.5) -> DataFrame:
     """Per-route and summary what-if tables as CSV; returns the summary."""
     t = TransitTables(spark, tables_dir)
-    delays = t.delays_or_empty()
+    delays = _summed(t.delays_or_empty())
     _write(scenario.scenario_routes(t.routes, t.trips, delays, top_n, factor), f"{out_dir}/scenario_routes_delay")
     path, schema = _write(scenario.scenario_summary(t.routes, t.trips, delays, top_n, factor), f"{out_dir}/scenario_summary")
     return read_csv(spark, path, schema)
@@ -168,7 +177,7 @@ def end_to_end_refresh(spark: SparkSession, feed: str, delay_file: str, root: st
     ingest_feed(spark, feed, store).collect()
     t = TransitTables(spark, store)
     ingest_delays(spark, delay_file, store, t.trips)
-    delays = t.delays
+    delays = _summed(t.delays)
     tables = {
         "route_schedule_kpis": timetable.route_schedule_kpis(t.routes, t.trips),
         "stop_activity_kpis": stop_activity_export(t),

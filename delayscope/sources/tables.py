@@ -53,6 +53,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below a folder; none if it does not exist."""
+    if not _exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+
+
 @dataclass(frozen=True)
 class TransitTables:
     """Lazy access to the tables of one store folder."""

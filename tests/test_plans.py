@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from delayscope.functions.measures import summed_events
+from delayscope.operators import punctuality
 from delayscope.plans import kpis, quality
+from delayscope.sources.tables import TransitTables
+from tests.compare import assert_same_rows, rows_of
 
 
 def executed_plan(df) -> str:
@@ -55,3 +59,24 @@ def test_event_aggregates_combine_before_the_shuffle(spark, data_root, job):
     assert "partial_count" in plan
     first_exchange = plan.index("Exchange hashpartitioning")
     assert "partial_count" in plan[first_exchange:]
+
+
+def test_findings_read_the_events_twice(spark, data_root):
+    df = kpis.run_headline_findings(spark, f"{data_root}/sf0.01")
+    scans = [line for line in df._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in line and "delays.parquet" in line]
+    assert len(scans) == 2
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_summed_events_give_the_same_measures(spark, data_root, tables):
+    t = TransitTables(spark, f"{data_root}/{tables}")
+    sums = summed_events(t.delays)
+    for of in (
+        lambda rows: punctuality.route_delay_kpis(rows, t.routes),
+        lambda rows: punctuality.route_delay_kpis_via_trips(rows, t.trips, t.routes),
+        punctuality.hour_delay_kpis,
+        punctuality.stop_delay_kpis,
+    ):
+        whole, summed = of(t.delays), of(sums)
+        assert whole.dtypes == summed.dtypes
+        assert_same_rows(rows_of(summed.toPandas(), whole.columns), rows_of(whole.toPandas(), whole.columns))

@@ -92,8 +92,15 @@ def test_keyed_merge_any_order_and_replay(spark, odd, scratch):
     got = table.read()
     assert got.count() == delays.select(*quality.EVENT_KEY).distinct().count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    table.compact(4)
+    table.compact()
     assert table.read().exceptAll(expected).count() == 0
+    table.merge(a, 4)
+    folders = {f.split("/")[-2] for f in table.read().inputFiles()}
+    assert folders == {"_base=000000000003", "_batch=000000000004"}
+    assert table.read().exceptAll(expected).count() == 0
+    table.merge(b, 3)  # a replay
+    with pytest.raises(ValueError):
+        table.merge(b, 0)
 
 
 def test_alerts_are_raised_once(spark, odd, scratch):
