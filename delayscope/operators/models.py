@@ -3,9 +3,9 @@
 Both models train on events up to a cut-off date and score the later ones.
 Events are first reduced to the latest row per (service_date, trip, stop).
 
-* ``severe_delay_classifier`` -- logistic regression on one-hot encoded
-  route, stop, hour and weekday (Spark ML), giving the chance that an
-  arrival is more than five minutes late.
+* ``severe_delay_classifier`` -- logistic regression on hashed route, stop,
+  hour and weekday (Spark ML), giving the chance that an arrival is more than
+  five minutes late.  Hashing needs no list of all stops on the driver.
 * ``delay_minutes_regressor`` -- conditional medians with back-off: the
   median training delay of the arrival's (route, hour) cell when it holds
   enough training events, else of its route, else of all training events.
@@ -21,9 +21,8 @@ from __future__ import annotations
 from statistics import NormalDist
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from delayscope.operators.quality import latest_per_key
 
 TRAIN_UNTIL = "2025-11-23"
 FEATURES = ("route_id", "stop_id", "hour", "weekday")
+HASHED_FEATURES = 1 << 18
 
 
 def model_events(delays: DataFrame) -> DataFrame:
@@ -57,28 +57,24 @@ def _categorical(df: DataFrame) -> DataFrame:
 
 
 def severe_delay_classifier(
-    delays: DataFrame, train_until: str = TRAIN_UNTIL, reg_param: float = 1e-4, max_iter: int = 30, seed: int = 42
+    delays: DataFrame, train_until: str = TRAIN_UNTIL, reg_param: float = 1e-4, max_iter: int = 30
 ) -> DataFrame:
     """p_severe for every test arrival from a model fitted on training rows."""
     train, test = split_by_date(model_events(delays), train_until)
     train = _categorical(train).withColumn("label", (F.col("delay_min") > 5).cast("double"))
     test = _categorical(test)
-    indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep") for c in FEATURES]
-    encoder = OneHotEncoder(
-        inputCols=[f"_{c}_ix" for c in FEATURES], outputCols=[f"_{c}_oh" for c in FEATURES], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"_{c}_oh" for c in FEATURES], outputCol="features")
-    # On one-hot features the ranking quality stops improving after about 30
+    hasher = FeatureHasher(inputCols=[f"_{c}" for c in FEATURES], outputCol="features", numFeatures=HASHED_FEATURES)
+    # On such features the ranking quality stops improving after about 30
     # L-BFGS iterations (each one a pass over the training rows).
     lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, standardization=False)
-    # Fitting reads the training rows once per indexer and per iteration;
-    # they are kept for the (eager) fit only and released right after.
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # Fitting reads the training rows once per iteration; they are kept for
+    # the (eager) fit only and released right after.
+    train = hasher.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+        model = lr.fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(test)
+    scored = model.transform(hasher.transform(test))
     return scored.select(
         "service_date", "trip_id", "stop_id", vector_to_array("probability").getItem(1).alias("p_severe")
     )
@@ -126,7 +122,7 @@ def helpful_cells(train: DataFrame, train_until: str) -> DataFrame:
     return per_cell.where(significant).select("route_id", "hour", F.lit(True).alias("_use_cell"))
 
 
-def delay_minutes_regressor(delays: DataFrame, train_until: str = TRAIN_UNTIL, seed: int = 42) -> DataFrame:
+def delay_minutes_regressor(delays: DataFrame, train_until: str = TRAIN_UNTIL) -> DataFrame:
     """predicted_delay_min for every test arrival (back-off conditional medians)."""
     train, test = split_by_date(model_events(delays), train_until)
     chosen = helpful_cells(train, train_until)
