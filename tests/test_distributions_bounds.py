@@ -92,6 +92,9 @@ def test_management_summary_collects_the_exports(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     rows = reports.management_summary(spark, tables, scratch).collect()
     sections = pd.Series([r.section for r in rows]).value_counts().to_dict()
-    assert sections == {"scenario": 4, "route_priority": 5, "stop_hotspot": 5}
-    ranks = [r["rank"] for r in rows if r.section == "route_priority"]
-    assert ranks == sorted(ranks) or sorted(ranks) == [1, 2, 3, 4, 5]
+    t = TransitTables(spark, tables)
+    n_routes = t.trips.join(t.routes, "route_id").select("route_id").distinct().count()
+    n_stops = t.stop_times.join(t.stops, "stop_id").select("stop_id").distinct().count()
+    assert sections == {"scenario": 4, "route_priority": n_routes, "stop_hotspot": n_stops}
+    for section, n in (("route_priority", n_routes), ("stop_hotspot", n_stops)):
+        assert sorted(r["rank"] for r in rows if r.section == section) == list(range(1, n + 1))
