@@ -1,10 +1,11 @@
 """Find training documents that hold copies of benchmark items, edited ones included.
 
-Three words in a row of an item that are rare in the corpus are its seeds.
-Documents are read twice: once to count the items' word triples in all texts,
-once to cut out the passages around seeds.  Seeds join passages to items, and a
-Smith-Waterman alignment of the words of each pair gives the score: matching
-words count for it, changed, added and left-out words against it.
+Any three words in a row of an item that the corpus holds are a seed, so that
+what other documents hold never decides which copy is looked at.  Documents are
+read twice: once to find the items' word triples that occur in any text, once to
+cut out the passages around them.  Seeds join passages to items.  Where enough
+words of the item are in the passage, a Smith-Waterman alignment gives the score:
+matching words count for it, changed, added and left-out words against it.
 
 What is sent to all tasks is a bit map of fixed size; passages that only seem
 to hold a seed drop out in the join.
@@ -17,12 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.bit_maps import bit_map, marked
 from delayscope.llm.tokens import balanced
-from delayscope.llm.words import MARKS, Words, hashed_words
+from delayscope.llm.words import MARKS, Words, _mix, hashed_words
 from delayscope.session import new_work_path
 
 GRAM = 3
@@ -68,18 +69,18 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return Words(words, np.zeros(len(words), np.int64), np.array([0, len(words)])).grams(GRAM)[0]
 
 
-def _counts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """gram, n: how often the corpus holds the marked grams."""
+def _held(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """gram: the marked grams that the corpus holds."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in balanced(whole, 0, SCAN_BYTES):
                 grams, _ = _words(batch.column(0)).grams(GRAM)
-                found, n = np.unique(grams[marked(grams, shared.value)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
+                found = np.unique(grams[marked(grams, shared.value)])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["gram"])
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(find, "gram long").distinct()
 
 
 def _passages(docs: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -140,6 +141,13 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarr
     return best >> 20, best & (one - 1), end
 
 
+def _words_met(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
+    """How many words of each item its passage holds anywhere, at least as many as an alignment can match."""
+    sizes = [np.repeat(np.arange(len(x), dtype=np.int64), [len(w) for w in x]) for x in (passages, items)]
+    own, asked = (np.concatenate(x) ^ _mix(of.view(np.uint64)).view(np.int64) for x, of in zip((passages, items), sizes))
+    return np.bincount(sizes[1], np.isin(asked, own), len(items))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """doc_id, item_id, score, first_word, n_words: the documents that hold a copy of an item.
 
@@ -156,11 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     _parts(benchmark).write.parquet(f"{path}/parts")
     parts = spark.read.parquet(f"{path}/parts")
     grams = parts.select("item_id", "part", F.explode("grams").alias("gram")).distinct()
-    counts = _counts(docs, bit_map(grams.select("gram")))
-    # The rarer half of an item's grams, so that common phrases start no alignment.
-    rarity = Window.partitionBy("item_id", "part").orderBy("n", "gram")
-    ranked = grams.join(counts, "gram").withColumn("_rank", F.row_number().over(rarity)).withColumn("_of", F.count("*").over(Window.partitionBy("item_id", "part")))
-    ranked.where(2 * F.col("_rank") <= F.col("_of") + 1).select("gram", "item_id", "part").write.parquet(f"{path}/seeds")
+    grams.join(_held(docs, bit_map(grams.select("gram"))), "gram", "left_semi").write.parquet(f"{path}/seeds")
     seeds = spark.read.parquet(f"{path}/seeds")
     _passages(docs.where("doc_id IS NOT NULL"), bit_map(seeds.select("gram"))).write.parquet(f"{path}/passages")
     passages = spark.read.parquet(f"{path}/passages")
@@ -173,6 +177,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
                 one, two = ([np.array(x, dtype=np.int64) for x in batch.column(c).to_pylist()] for c in (3, 4))
+                may = np.flatnonzero(_words_met(one, two) >= min_score * np.array([len(x) for x in two]))
+                if not len(may):
+                    continue
+                batch, one, two = batch.take(pa.array(may)), [one[i] for i in may], [two[i] for i in may]
                 best, first, end = align(one, two)
                 share = best / (MATCH * np.array([len(x) for x in two]))
                 yield pa.RecordBatch.from_arrays(

@@ -135,6 +135,16 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     assert find_leaks(empty, benchmark).collect() == [] == find_leaks(table, benchmark.limit(0)).collect()
 
 
+def test_exact_copies_do_not_hide_edited_ones(spark):
+    rng = random.Random(6)
+    words = [a + b + c for a in WORDS[:20] if "." not in a for b in ("q", "zed", "ok") for c in ("", "ul", "ip")]
+    items = [(i, " ".join(rng.choices(words, k=40))) for i in range(6)]
+    edited = [(100 + i, " ".join("changed" if k % 5 == 4 else w for k, w in enumerate(item.split()))) for i, item in items]
+    table = spark.createDataFrame(items + edited, "doc_id long, text string")
+    found = find_leaks(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted([(i, i) for i in range(6)] + [(100 + i, i) for i in range(6)])
+
+
 def test_mix_reaches_its_targets(docs, rows, empty):
     mix = mix_sources(docs, block_words=16, shard_blocks=64)
     taken = mix.words_taken().collect()
