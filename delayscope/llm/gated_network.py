@@ -8,7 +8,7 @@ errors go back to the start of a window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +18,8 @@ STATE = 16
 WINDOW = 32
 STREAMS = 64
 EPOCHS = 3
+#: Words that are held and dealt to the streams together, about.
+PIECE_WORDS = 1 << 18
 RATE = 0.01
 
 
@@ -25,9 +27,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of each row's own column; all columns' probabilities are the second result by the third."""
+    x = x - x.max(axis=1, keepdims=True)
+    out = x[np.arange(len(x)), own]
+    np.exp(x, out=x)
+    total = x.sum(axis=1, keepdims=True)
+    return out - np.log(total[:, 0]), x, total
 
 
 @dataclass
@@ -73,12 +79,11 @@ class GatedNetwork:
     def log_probabilities(self, states: np.ndarray, words: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural logarithm of each word number's probability; with ``slopes`` also what the states should change."""
         v, own = self.values, self.classes(words)
-        every = np.arange(len(words))
-        logs = _log_softmax(states @ v["classes"] + v["class_bias"])
-        out, back = logs[every, own], None
+        out, shares, total = _softmax(states @ v["classes"] + v["class_bias"], own)
+        back = None
         if slopes is not None:
-            error = np.exp(logs)
-            error[every, own] -= 1
+            error = shares / total
+            error[np.arange(len(words)), own] -= 1
             slopes["classes"] += states.T @ error
             slopes["class_bias"] += error.sum(axis=0)
             back = error @ v["classes"].T
@@ -89,39 +94,39 @@ class GatedNetwork:
             if not len(at):
                 continue
             held, place = states[at], words[at] % CLASS_WORDS
-            logs = _log_softmax(held @ v["words"][c] + v["word_bias"][c])
-            out[at] += logs[np.arange(len(at)), place]
+            logs, shares, total = _softmax(held @ v["words"][c] + v["word_bias"][c], place)
+            out[at] += logs
             if slopes is not None:
-                error = np.exp(logs)
+                error = shares / total
                 error[np.arange(len(at)), place] -= 1
                 slopes["words"][c] += held.T @ error
                 slopes["word_bias"][c] += error.sum(axis=0)
                 back[at] += error @ v["words"][c].T
         return out, back
 
-    def fit(self, texts: list[np.ndarray]) -> None:
-        """Learn from texts, each a list of word numbers that ends with 0."""
-        if not texts:
-            return
-        everything = np.concatenate(texts)
-        self.start_from(np.bincount(everything, minlength=self.n_head + self.n_tail))
-        length = len(everything) // STREAMS
-        if length < 2:
-            return
-        streams = everything[: length * STREAMS].reshape(STREAMS, length)
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.values.items()}
-        done, total = 0, EPOCHS * (-(-(length - 1) // WINDOW))
-        for _ in range(EPOCHS):
-            state = np.zeros((STREAMS, STATE), np.float32)
-            for at in range(0, length - 1, WINDOW):
+    def learn(self, pieces: Iterable[np.ndarray], moments: dict[str, np.ndarray], done: float, total: float) -> tuple[int, float]:
+        """Read texts once, as pieces of many word numbers that end with 0; returns how many words and steps.
+
+        ``moments`` are the running means of slopes and their squares, which go
+        on from earlier readings, ``done`` the steps before, of about ``total``.
+        """
+        n, before = 0, done
+        for words in _joined(pieces):
+            length = max(1, -(-len(words) // STREAMS))
+            # Streams that overlap by a word and go round, so that each word is predicted from the one before.
+            streams = words[(np.arange(min(STREAMS, len(words)))[:, None] * length + np.arange(-1, length)) % len(words)]
+            state = np.zeros((len(streams), STATE), np.float32)
+            for at in range(0, length, WINDOW):
                 slopes, state = self._window(streams[:, at : at + WINDOW + 1], state)
                 done += 1
-                rate = RATE * (1 - 0.9 * done / total)
+                rate = RATE * (1 - 0.9 * min(1, done / total))
                 for k, slope in slopes.items():
-                    one, two = moments[k]
+                    one, two = moments[f"{k} one"], moments[f"{k} two"]
                     one += 0.1 * (slope - one)
                     two += 0.01 * (slope * slope - two)
                     self.values[k] -= rate * (one / (1 - 0.9**done)) / (np.sqrt(two / (1 - 0.99**done)) + 1e-6)
+            n += len(words)
+        return n, done - before
 
     def _window(self, words: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         steps, states = [], []
@@ -134,19 +139,22 @@ class GatedNetwork:
         slopes = {k: np.zeros_like(v) for k, v in self.values.items()}
         _, back = self.log_probabilities(np.concatenate(states), words[:, 1:].T.reshape(-1), slopes)
         back = back.reshape(len(states), len(words), STATE)
-        later = np.zeros_like(state)
-        given = np.zeros((len(states), len(words), 3 * STATE), np.float32)
+        before, keep, reset, new, carried = (np.stack(x) for x in zip(*steps))
+        to_new = (1 - keep) * (1 - new * new)
+        factors = np.stack([(before - new) * keep * (1 - keep), to_new * carried * reset * (1 - reset), to_new * reset], axis=2)
+        live = (words[:, :-1] != 0).T[:, :, None]
+        later, through = np.zeros_like(state), np.zeros((len(states), len(words), 3 * STATE), np.float32)
+        back_through = np.ascontiguousarray(self.values["carry"].T)
         for t in range(len(states) - 1, -1, -1):
-            before, keep, reset, new, carried = steps[t]
-            error = back[t] + later
-            to_new = error * (1 - keep) * (1 - new * new)
-            to_keep = error * (before - new) * keep * (1 - keep)
-            to_reset = to_new * carried * reset * (1 - reset)
-            through = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-            slopes["carry"] += before.T @ through
-            given[t] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-            later = (error * keep + through @ self.values["carry"].T) * (words[:, t] != 0)[:, None]
-        np.add.at(slopes["inputs"], words[:, :-1].T.reshape(-1), given.reshape(-1, 3 * STATE))
+            back[t] += later
+            np.multiply(back[t][:, None], factors[t], out=through[t].reshape(len(words), 3, STATE))
+            later = (back[t] * keep[t] + through[t] @ back_through) * live[t]
+        slopes["carry"] += before.reshape(-1, STATE).T @ through.reshape(-1, 3 * STATE)
+        through[:, :, 2 * STATE :] = back * to_new
+        given = words[:, :-1].T.reshape(-1)
+        order = np.argsort(given, kind="stable")
+        first = np.flatnonzero(np.diff(given[order], prepend=-1))
+        slopes["inputs"][given[order[first]]] = np.add.reduceat(through.reshape(-1, 3 * STATE)[order], first, axis=0)
         n = len(states) * len(words)
         return {k: np.clip(v / n, -0.1, 0.1) for k, v in slopes.items()}, state
 
@@ -173,6 +181,18 @@ class GatedNetwork:
         return out
 
 
+def _joined(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Pieces put together until they are long enough to be read as many streams."""
+    held: list[np.ndarray] = []
+    for piece in pieces:
+        held.append(piece)
+        if sum(map(len, held)) >= PIECE_WORDS:
+            yield np.concatenate(held)
+            held = []
+    if sum(map(len, held)):
+        yield np.concatenate(held)
+
+
 def _groups(sizes: np.ndarray, most: int = 2048) -> Iterator[tuple[int, int]]:
     """Runs of texts that are read side by side."""
     for at in range(0, len(sizes), most):

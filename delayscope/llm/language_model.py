@@ -1,6 +1,7 @@
 """Score whole documents with a recurrent language model and a word-frequency baseline.
 
-Word counts cover all training documents.  The most frequent words (head words)
+Word counts and the network's training cover all training documents: in each
+round every task trains on its own documents, and the weights are averaged.  The most frequent words (head words)
 are predicted one by one by a gated recurrent network; for every other word it
 predicts a class, given by the word's last letter, and the counts give the word
 within the class.  Each class keeps some probability for words never seen, so
@@ -17,11 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from delayscope.llm.gated_network import GatedNetwork
-from delayscope.llm.sampling import bounded_sample
+from delayscope.llm.gated_network import EPOCHS, STREAMS, WINDOW, GatedNetwork
 from delayscope.llm.tokens import balanced
 from delayscope.llm.words import BLANKS, hashed_words
 from delayscope.session import new_work_path
@@ -30,8 +30,8 @@ HEAD_WORDS = 1024
 TAIL_CLASSES = 32
 #: Words whose counts every task holds, at most.
 FREQUENT_WORDS = 1 << 20
-#: Documents the network's weights are trained on, at most (with small hashes of their ids).
-NETWORK_DOCUMENTS = 1500
+#: Words a task trains the network on in each round, at least about.
+TASK_WORDS = 1 << 20
 SCAN_BYTES = 4 << 20
 END = np.uint64(1)
 
@@ -97,6 +97,45 @@ class _Vocabulary:
         return np.where(known, self.numbers[at], self.n_head + kinds).astype(np.uint16), np.where(known, self.counts[at], 0)
 
 
+def _numbers(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """numbers: those of all words (two bytes each), many texts to a row."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in balanced(whole, 0, SCAN_BYTES):
+                hashes, kinds, _ = _tokens(batch.column(0))
+                yield pa.RecordBatch.from_arrays([pa.array([shared.value.look_up(hashes, kinds)[0].tobytes()], pa.binary())], names=["numbers"])
+
+    return texts.mapInArrow(number, "numbers binary")
+
+
+def _train(network: GatedNetwork, numbers: DataFrame, total: int) -> None:
+    """Train on all texts, once in each round; tasks' weights count by their words."""
+    if not total:
+        return
+    numbers = numbers.coalesce(-(-total // TASK_WORDS))
+    tasks = numbers.rdd.getNumPartitions()
+    steps = EPOCHS * max(1.0, total / tasks / (STREAMS * WINDOW))
+    moments = {f"{k} {which}": np.zeros_like(v) for k, v in network.values.items() for which in ("one", "two")}
+    done = 0.0
+    for _ in range(EPOCHS):
+        shared = numbers.sparkSession.sparkContext.broadcast((network, moments, done))
+
+        def learn(rows: Iterator[Row]) -> Iterator[tuple[int, float, dict[str, np.ndarray]]]:
+            start, means, before = shared.value
+            own = GatedNetwork(start.n_head, start.n_tail, {k: v.copy() for k, v in start.values.items()})
+            means = {k: v.copy() for k, v in means.items()}
+            n, more = own.learn((np.frombuffer(r.numbers, np.uint16).astype(np.int64) for r in rows), means, before, steps)
+            if n:
+                yield n, n * more, {k: v * float(n) for k, v in (own.values | means).items()}
+
+        n, more, sums = numbers.rdd.mapPartitions(learn).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1], {k: v + b[2][k] for k, v in a[2].items()}))
+        done += more / n
+        for k, v in sums.items():
+            (network.values if k in network.values else moments)[k] = (v / float(n)).astype(np.float32)
+
+
 def score_documents(docs: DataFrame, learn_from: Column) -> DataFrame:
     """Log-probability (base 10) of every whole text: ``base_score`` by word counts, ``score`` by the model.
 
@@ -133,12 +172,10 @@ def score_documents(docs: DataFrame, learn_from: Column) -> DataFrame:
     np.subtract.at(types, kinds[head], n[head] > 0)
     within = np.log10(tokens + 0.5 * (types + 1))
 
-    chosen = bounded_sample(training.select("doc_id", "text"), NETWORK_DOCUMENTS)
-    sample = [r.text for r in chosen.collect()]
-    hashes, own, first = _tokens(pa.array(sample, pa.string()))
-    numbers = vocabulary.look_up(hashes, own)[0].astype(np.int64)
     network = GatedNetwork(vocabulary.n_head, TAIL_CLASSES)
-    network.fit([numbers[a:b] for a, b in zip(first[:-1], first[1:])])
+    network.start_from(np.concatenate([n[head], tokens]))
+    _numbers(training.select("text"), vocabulary).write.parquet(f"{path}/numbers")
+    _train(network, spark.read.parquet(f"{path}/numbers"), total)
     shared = spark.sparkContext.broadcast((vocabulary, network))  # at most FREQUENT_WORDS counts and the weights
     base = float(np.log10(total + 0.5 * (distinct + 1)))
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from delayscope.llm.chat import CONTROLS, conversation_digests, escape, format_conversations, unescape
@@ -201,6 +202,20 @@ def test_word_scores_and_probabilities(docs, rows, empty):
     assert score_documents(empty, F.lit(True)).collect() == []
 
 
+def test_network_learns_word_order_from_all_documents(spark):
+    rng = random.Random(12)
+    table = spark.range(3200).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.pmod(F.xxhash64("id"), F.lit(1 << 40)))).alias("place"))
+    names = [f"w{k}" for k in range(12)]
+    rows = []
+    for r in table.collect():
+        # Those with the smallest hashes hold no order, the others go through the names in turn.
+        at = rng.randrange(12)
+        rows.append((r.doc_id, " ".join(rng.choices(names, k=40) if r.place <= 1600 else (names[(at + k) % 12] for k in range(40)))))
+    rows.append((9000, " ".join(names * 4)))
+    score = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 9000).where("doc_id = 9000").first()
+    assert score.score > 0.7 * score.base_score
+
+
 def test_long_repeats_match_counted_strings(spark, docs, rows, empty):
     length = 60
     data = {r[0]: (r[1] or "").encode() for r in rows}
