@@ -4,6 +4,8 @@ Stretches of ``length`` bytes that could be equal are filed alike (see
 ``repeats``), run by run.  Runs with the same content repeat each other as they
 are.  Of the rest, one copy of each content goes to the task that sorts the
 suffixes of its file; suffixes with a common prefix of ``length`` bytes repeat.
+A line that many texts share can file them all alike.  Files too large for a
+task are dealt out anew, each stretch by the hash of all its bytes.
 Texts travel only where a bit map of fixed size says that they are needed.
 """
 
@@ -20,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.bit_maps import bit_map, marked
-from delayscope.llm.repeats import intervals, runs
+from delayscope.llm.repeats import intervals, runs, stretch_hashes
 from delayscope.llm.suffixes import repeated_stretches
 from delayscope.llm.tokens import balanced
 from delayscope.session import new_work_path
 
 SCAN_BYTES = 2 << 20
-#: Bytes whose suffixes are sorted together, about.
+#: Bytes whose suffixes are sorted together, about; larger files are not sorted.
 SORT_BYTES = 2 << 20
 _SPANS = pa.list_(pa.int64())
 
@@ -93,6 +95,55 @@ def _sort_files(strings: DataFrame, length: int) -> DataFrame:
     return files.mapInArrow(sort, "key long, content long, spans array<long>")
 
 
+def _starts(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place in it of each stretch of ``length`` bytes, of strings of these sizes."""
+    n = sizes - length + 1
+    return np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+
+def _match_stretches(strings: DataFrame, length: int, path: str) -> DataFrame:
+    """The same as ``_sort_files``, for files of any size: equal stretches meet by their hash."""
+    spark = strings.sparkSession
+    strings.write.parquet(f"{path}/large")
+    strings = spark.read.parquet(f"{path}/large")
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        for whole in batches:
+            for batch in balanced(whole, 2, SCAN_BYTES):
+                data, offsets = _bytes(batch.column(2))
+                row, at = _starts(np.diff(offsets), length)
+                yield batch, row, at, stretch_hashes(data, offsets[row] + at, length)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row, at, hashes in stretches(batches):
+            # A string that comes twice, from a repeated row of the table, is one place.
+            place = batch.column(1).to_numpy()[row] + at * 0x9E3779B97F4A7C1
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(place)], names=["hash", "place"])
+
+    met = strings.mapInArrow(places, "hash long, place long").groupBy("hash").agg(F.min("place").alias("one"), F.max("place").alias("other"))
+    met.where("one != other").select("hash").write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    shared = spark.sparkContext.broadcast(bit_map(met))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row, at, hashes in stretches(batches):
+            may = marked(hashes, shared.value)
+            of = pa.array(row[may])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(at[may]), pa.array(hashes[may].view(np.int64))], names=["key", "content", "at", "hash"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for at in batch.column(2).to_pylist():
+                flags = np.zeros(max(at) + 1, dtype=bool)
+                flags[at] = True
+                spans.append(np.stack(intervals(flags), axis=1).reshape(-1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, _SPANS)], names=["key", "content", "spans"])
+
+    again = strings.mapInArrow(possible, "key long, content long, at long, hash long").join(met, "hash", "left_semi")
+    return again.groupBy("key", "content").agg(F.collect_set("at").alias("at")).mapInArrow(joined, "key long, content long, spans array<long>")
+
+
 def remove_long_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """What is left of each text without the bytes in strings that occur elsewhere.
 
@@ -112,23 +163,29 @@ def remove_long_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     contents = found.groupBy("key", "content").agg(F.count("*").alias("times"), F.max("again").alias("again"), F.min(F.struct("doc", "start", "n")).alias("one"))
     single = F.col("times") == 1
-    keys = contents.groupBy("key").agg(F.count("*").alias("_contents"), F.max(single).alias("_single"), F.max(single & F.col("again")).alias("_again"))
-    keys = keys.where((F.col("_single") & (F.col("_contents") > 1)) | F.col("_again")).select("key")
+    keys = contents.groupBy("key").agg(F.count("*").alias("_contents"), F.max(single).alias("_single"), F.max(single & F.col("again")).alias("_again"), (F.sum(F.col("one.n") + (length - 1)) > SORT_BYTES).alias("large"))
+    keys = keys.where((F.col("_single") & (F.col("_contents") > 1)) | F.col("_again")).select("key", "large")
     whole = contents.where("times > 1").select("key", "content", F.lit(True).alias("whole"))
-    contents.join(keys, "key", "left_semi").select("key", "content", "one.*").write.parquet(f"{path}/open")
+    contents.join(keys, "key").select("key", "content", "large", "one.*").write.parquet(f"{path}/open")
     opened = spark.read.parquet(f"{path}/open")
 
-    # Cut the strings of open files out of their texts.
-    wanted = opened.groupBy("doc").agg(F.collect_list(F.struct("key", "content", "start", "n")).alias("cuts"))
-    cut = F.col("c.start") + 1, F.col("c.n") + (length - 1)
-    strings = (
-        _only(texts, opened.select("doc"))
-        .join(wanted, "doc")
-        .select("text", F.explode("cuts").alias("c"))
-        .select("c.key", "c.content", F.substring("text", cut[0].cast("int"), cut[1].cast("int")).alias("string"))
-    )
-    _sort_files(strings, length).write.parquet(f"{path}/sorted")
+    def strings(opened: DataFrame) -> DataFrame:
+        """Cut the strings of open files out of their texts."""
+        wanted = opened.groupBy("doc").agg(F.collect_list(F.struct("key", "content", "start", "n")).alias("cuts"))
+        cut = F.col("c.start") + 1, F.col("c.n") + (length - 1)
+        return (
+            _only(texts, opened.select("doc"))
+            .join(wanted, "doc")
+            .select("text", F.explode("cuts").alias("c"))
+            .select("c.key", "c.content", F.substring("text", cut[0].cast("int"), cut[1].cast("int")).alias("string"))
+        )
+
+    _sort_files(strings(opened.where("NOT large")), length).write.parquet(f"{path}/sorted")
     spans = spark.read.parquet(f"{path}/sorted").where(F.size("spans") > 0)
+    large = opened.where("large")
+    if not large.isEmpty():
+        _match_stretches(strings(large), length, path).write.parquet(f"{path}/matched")
+        spans = spans.unionAll(spark.read.parquet(f"{path}/matched"))
 
     # Begin and end of repeated starts, run by run.
     same = found.join(whole, ["key", "content"]).select("doc", "start", F.array(F.lit(0).cast("long"), "n").alias("spans"))

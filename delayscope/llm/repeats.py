@@ -55,6 +55,14 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.nda
     return dict(zip(names, (row[start], start - offsets[row[start]], n, key[start].view(np.int64), content.view(np.int64), more)))
 
 
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each start."""
+    power = _to_power(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_VALUES[data] * power[0, : len(data)], out=sums[1:])
+    return _mix((sums[starts + length] - sums[starts]) * power[1, starts])
+
+
 def intervals(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of each run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from delayscope.llm import long_repeats
 from delayscope.llm.chat import CONTROLS, conversation_digests, escape, format_conversations, unescape
 from delayscope.llm.chat_template import TemplateError, compile_template, fold_all, parse
 from delayscope.llm.components import components
@@ -21,7 +22,7 @@ from delayscope.llm.language_model import score_documents
 from delayscope.llm.long_repeats import remove_long_repeats
 from delayscope.llm.mixing import WORD, mix_sources, mixed_documents, permute
 from delayscope.llm.simhash import near_duplicates
-from delayscope.llm.suffixes import suffix_ranks
+from delayscope.llm.suffixes import repeated_stretches, suffix_ranks
 from delayscope.llm.token_files import read_token_files, write_token_files
 from delayscope.llm.tokens import count_tokens
 from delayscope.llm.topk import top_k_neighbours
@@ -217,7 +218,27 @@ def test_network_learns_word_order_from_all_documents(spark):
 
 
 def test_long_repeats_match_counted_strings(spark, docs, rows, empty):
-    length = 60
+    check_long_repeats(docs, rows, 60)
+    assert remove_long_repeats(empty, 60).collect() == []
+
+
+def test_texts_with_a_common_line_are_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(9)
+    line = " ".join(rng.choices(WORDS, k=12))[:45]
+    around = [" ".join(rng.choices(WORDS, k=30)) for _ in range(150)]
+    rows = [(i, f"{a} {line} {around[i // 2 if i % 5 == 0 else i]}") for i, a in enumerate(around)]
+    rows += [(1000, rows[3][1]), (1001, rows[4][1][20:] + " end")]
+
+    def sort(data, starts, length):
+        assert len(data) <= 4000
+        return repeated_stretches(data, starts, length)
+
+    monkeypatch.setattr(long_repeats, "SORT_BYTES", 2000)
+    monkeypatch.setattr(long_repeats, "repeated_stretches", sort)
+    check_long_repeats(spark.createDataFrame(rows, "doc_id long, text string"), rows, 60)
+
+
+def check_long_repeats(docs, rows, length):
     data = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[i : i + length] for t in data.values() for i in range(len(t) - length + 1))
     for r in remove_long_repeats(docs, length).collect():
@@ -228,7 +249,6 @@ def test_long_repeats_match_counted_strings(spark, docs, rows, empty):
         kept = bytes(b for b, g in zip(text, gone) if not g)
         assert (r.n_bytes, r.n_removed, bytes(r.kept)) == (len(text), sum(gone), kept)
         assert r.n_spans == len(re.findall(b"\1+", bytes(gone))) and r.kept_sha256 == hashlib.sha256(kept).hexdigest()
-    assert remove_long_repeats(empty, length).collect() == []
 
 
 def test_suffix_ranks_follow_sorted_prefixes():
