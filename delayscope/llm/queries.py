@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from delayscope.llm.chat import conversation_digests, format_conversations
 from delayscope.llm.decontaminate import drop_leaks, find_leaks
+from delayscope.llm.hard_negatives import mine_hard_negatives
 from delayscope.llm.language_model import score_documents
 from delayscope.llm.long_repeats import remove_long_repeats
 from delayscope.llm.mixing import mix_sources, mixed_documents
+from delayscope.llm.secrets import find_secrets
 from delayscope.llm.simhash import near_duplicates
 from delayscope.llm.token_files import token_checksums, write_token_files
 from delayscope.llm.tokens import count_tokens
@@ -133,3 +135,26 @@ def run_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses when strings of 400 bytes may occur only once."""
     return remove_long_repeats(read_table(spark, tables_dir, "documents"), 400).drop("kept")
+
+
+def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of what the patterns find, and all spans."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    written = F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    by_pattern = F.transform(F.filter("secrets", lambda s: s["kind"] != "random"), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(F.array_join(by_pattern, ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(written, ",").alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five nearest vectors of the same label, for every fiftieth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
