@@ -45,6 +45,8 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.nda
     inside = np.arange(len(key)) + length <= offsets[row + 1]
     new = np.ones(len(key), dtype=bool)
     new[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1]) | (inside[1:] != inside[:-1])
+    # Equal stretches of one run have their smallest hash in different places.
+    again[1:] |= ~new[1:] & ((first[1:] ^ first[:-1]) & _PLACE != 0)
     start = np.flatnonzero(new)
     n = np.diff(np.append(start, len(key)))
     more = np.add.reduceat(again, start) > 0
