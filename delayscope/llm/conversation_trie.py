@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayscope.llm.hot_keys import join_by_key
+from delayscope.llm.joins import join_by_key
 from delayscope.llm.list_ranking import sums_to_end
 from delayscope.session import new_work_path
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.bit_maps import bit_map, marked
+from delayscope.llm.joins import without
 from delayscope.llm.tokens import balanced
 from delayscope.llm.words import MARKS, Words, _mix, hashed_words
 from delayscope.session import new_work_path
@@ -195,6 +196,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that hold no copy of a benchmark item."""
-    leaks = find_leaks(docs, benchmark, min_score).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    """The documents that hold no copy of a benchmark item; rows with a null id stay."""
+    return without(docs, find_leaks(docs, benchmark, min_score))

@@ -1,4 +1,4 @@
-"""A join for rows of which a large share may have the same key."""
+"""Joins for rows of which a large share may have the same key, and for tables with any columns."""
 
 from __future__ import annotations
 
@@ -24,3 +24,8 @@ def join_by_key(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot, rows.select(key).schema))
     entries = F.broadcast(table.join(hot, key, "left_semi"))
     return rows.join(hot, key, "left_semi").join(entries, key, "left").unionByName(rows.join(hot, key, "left_anti").join(table, key, "left"))
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in ``gone``; those with a null id stay, whatever columns they have."""
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

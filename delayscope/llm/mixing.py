@@ -30,6 +30,8 @@ PASSES = 2
 BLOCK_WORDS = 128
 #: Blocks of an output shard.
 SHARD_BLOCKS = 4096
+#: Shards whose places one task makes, about.
+TASK_SHARDS = 16
 #: Parts of a source whose running word counts are taken side by side.
 PARTS = 1024
 
@@ -111,7 +113,9 @@ def _slots(sources: pd.DataFrame, spark, seed: int, shard_blocks: int, passes: i
                     block = permute(own % n, n, hash((seed, row.source_no, turn)) & 0x7FFFFFFF)
                     yield pd.DataFrame({"shard": row.shard, "slot": own - row.taken + row.slot, "source_no": row.source_no, "pass": turn, "block": block})
 
-    return counts.where("n > 0").repartition("shard", "source_no").mapInPandas(place, "shard long, slot long, source_no int, pass int, block long")
+    # A stated number of tasks, as the few rows of counts would else end up in one.
+    tasks = max(1, -(-n_shards // TASK_SHARDS))
+    return counts.where("n > 0").repartition(tasks, "shard", "source_no").mapInPandas(place, "shard long, slot long, source_no int, pass int, block long")
 
 
 class Mix:
@@ -210,18 +214,20 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     taken = mix.pieces.groupBy(F.col("doc_id").alias("_id"), F.col("pass").alias("_pass")).agg(runs.alias("_runs"), F.sum("n_words").alias("_n"))
     sizes = mix.documents.select(F.col("doc_id").alias("_doc"), F.col("size").alias("_size"))
     taken = taken.join(sizes, F.col("_id").eqNullSafe(F.col("_doc"))).drop("_doc")
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_id", "_pass"])
+    packed = docs.select(F.struct("*").alias("doc"))  # so that no column's name can clash
+    joined = packed.join(taken, F.col("doc.doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_id", "_pass"])
     schema, columns = docs.schema, docs.columns
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            old = dict(zip(columns, batch.column("doc").flatten()))
+            texts = old["text"].to_pylist()
             for i, (size, n) in enumerate(zip(batch.column("_size").to_pylist(), batch.column("_n").to_pylist())):
                 if n != size:
                     texts[i] = _cut(texts[i], [(r["a"], r["b"]) for r in batch.column("_runs")[i].as_py()], size)
-            new = {"text": pa.array(texts, batch.column("text").type)}
+            new = old | {"text": pa.array(texts, old["text"].type)}
             if "n_chars" in columns:
-                new["n_chars"] = pa.array([len(t) for t in texts]).cast(batch.column("n_chars").type)
-            yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in columns], names=columns)
+                new["n_chars"] = pa.array([len(t) for t in texts]).cast(old["n_chars"].type)
+            yield pa.RecordBatch.from_arrays([new[c] for c in columns], names=columns)
 
     return joined.mapInArrow(write, schema)

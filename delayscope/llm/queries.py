@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from delayscope.llm.chat import conversation_digests, format_conversations
 from delayscope.llm.decontaminate import drop_leaks, find_leaks
 from delayscope.llm.hard_negatives import mine_hard_negatives
+from delayscope.llm.joins import without
 from delayscope.llm.language_model import score_documents
 from delayscope.llm.long_repeats import remove_long_repeats
 from delayscope.llm.mixing import mix_sources, mixed_documents
@@ -85,30 +86,47 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_civil_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity is below the limit."""
-    toxic = _toxicity_scores(spark, docs, tables_dir).where(F.col("score") >= TOXIC_SCORE).select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    """Documents whose toxicity is below the limit.
+
+    Null and empty texts are scored like others.  Of rows that repeat an id, all
+    go if one is toxic; rows with a null id stay.
+    """
+    return without(docs, _toxicity_scores(spark, docs, tables_dir).where(F.col("score") >= TOXIC_SCORE))
 
 
 def keep_one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each component of near duplicates the document with the smallest id."""
+    """Of each component of near duplicates the document with the smallest id.
+
+    Texts without words (null, empty, blank) are duplicates of each other.  Rows
+    with the same id are one document, and rows with a null id stay.
+    """
     groups = near_duplicates(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def keep_uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a copy of a benchmark item."""
+    """Documents without a copy of a benchmark item.
+
+    Null and empty texts hold none.  Of rows that repeat an id, all go if one
+    holds a copy; rows with a null id stay.
+    """
     return drop_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents, cut and repeated so that sources reach their target weights."""
+    """The documents, cut and repeated so that sources reach their target weights.
+
+    Documents without words (null, empty, blank) drop out, and rows that repeat
+    an id are one document.  A null source is a source of its own.
+    """
     return mixed_documents(docs, mix_sources(docs))
 
 
 def write_documents_as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents as token files and report each one's place and checksum."""
+    """Write the documents as token files and report each one's place and checksum.
+
+    A null or empty text is only its end.  Every row is written, repeated ones too.
+    """
     path = new_work_path(spark, "token_files")
     write_token_files(docs, path, tokenizer_file())
     return token_checksums(spark, path)

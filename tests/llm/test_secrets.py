@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from delayscope.llm import hot_keys
+from delayscope.llm import joins
 from delayscope.llm.secrets import find_secrets
 
 SCHEMA = "doc_id long, text string, source string, row long, value long, secrets string, kind string"
@@ -36,7 +36,7 @@ def test_patterns_match_a_plain_search(spark):
 
 
 def test_copied_examples_are_told_from_live_secrets(spark, monkeypatch):
-    monkeypatch.setattr(hot_keys, "HOT_KEYS", 4)
+    monkeypatch.setattr(joins, "HOT_KEYS", 4)
     example, live, copied, own = "AKIA" + "EXAMPLE1" * 2, "AKIA" + "Q7W2E9R4" * 2, "Zk3" + "vQ9xLm2Tp8" * 2, "Hj5" + "cW7yBn4Rs1" * 2
     rows = [(i, f"key {example} and {copied}", f"owner{i % 9}") for i in range(1500)]
     rows += [(9000 + i, f"é {live} {own}", "one") for i in range(30)] + [(9999, live, "two")]
