@@ -137,6 +137,7 @@ def feed_report(spark: SparkSession, feed: str, store: str, delay_file: str | No
     t = TransitTables(spark, store)
     if delay_file is not None:
         ingest_delays(spark, delay_file, store, t.trips)
+        t = TransitTables(spark, store)
     network = timetable.network_counts(t.routes, t.trips, t.stops).select(
         F.lit("network").alias("section"), F.lit(None).cast("string").alias("subject"), "metric",
         F.col("value").cast("double").alias("value"),
@@ -176,8 +177,7 @@ def end_to_end_refresh(spark: SparkSession, feed: str, delay_file: str, root: st
     store, out = f"{run}/store", f"{run}/exports"
     ingest_feed(spark, feed, store).collect()
     t = TransitTables(spark, store)
-    ingest_delays(spark, delay_file, store, t.trips)
-    delays = _summed(t.delays)
+    delays = _summed(ingest_delays(spark, delay_file, store, t.trips))
     tables = {
         "route_schedule_kpis": timetable.route_schedule_kpis(t.routes, t.trips),
         "stop_activity_kpis": stop_activity_export(t),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.session import new_work_path
 from delayscope.sources.headered_text import exact_cast, read_headered_text
-from delayscope.sources.tables import DELAY_COLUMNS, DELAYS_SCHEMA, table_path
+from delayscope.sources.snapshots import new_snapshot_folder, switch_tables
+from delayscope.sources.tables import DELAY_COLUMNS, DELAYS_SCHEMA, TransitTables, table_path
 
 TIMESTAMP_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss")
 
@@ -41,7 +41,7 @@ def typed_delays(raw: DataFrame, trips: DataFrame | None = None) -> DataFrame:
 
 def ingest_delays(spark: SparkSession, path: str, store: str, trips: DataFrame | None = None) -> DataFrame:
     """Replace the stored delays table with the rows of a delay CSV, once all of them are read."""
-    loaded = new_work_path(spark, "delays")
-    typed_delays(read_delay_file(spark, path), trips).write.parquet(loaded)
-    spark.read.parquet(loaded).write.mode("overwrite").parquet(table_path(store, "delays"))
-    return spark.read.parquet(table_path(store, "delays"))
+    loaded = new_snapshot_folder(store)
+    typed_delays(read_delay_file(spark, path), trips).write.parquet(table_path(loaded, "delays"))
+    switch_tables(spark, store, loaded, ["delays"])
+    return TransitTables(spark, store).delays

@@ -10,90 +10,52 @@ Unicode form are untouched; an empty field is null.  Known columns are cast
 to their types when stored, and text that is no such value fails the load;
 unknown columns are kept as text.
 
-Members are read by Spark's CSV reader, split across tasks.  A ZIP member is
-first unpacked to the shared work folder, by one task per archive and in blocks
-of lines.  Spark holds an archive's compressed bytes in one row, so archives of
-2 GB and more should arrive unpacked.
+Members are read by Spark's CSV reader, split across tasks.  Those of a ZIP
+archive are first unpacked to the shared work folder, each by a task of its own
+and block by block.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.session import new_work_path
+from delayscope.sources.archives import member_names, read_members
 from delayscope.sources.headered_text import exact_cast, read_headered_text
-from delayscope.sources.tables import (
-    FEED_TYPES,
-    OPTIONAL_FEED_TABLES,
-    REQUIRED_FEED_TABLES,
-    _exists,
-    table_path,
-)
-
-#: Bytes of a ZIP member that are unpacked together, up to the end of a line.
-UNPACK_BYTES = 1 << 20
+from delayscope.sources.snapshots import new_snapshot_folder, switch_tables
+from delayscope.sources.tables import FEED_TYPES, OPTIONAL_FEED_TABLES, REQUIRED_FEED_TABLES, TransitTables, _exists, table_path
 
 
 class MissingFeedMember(FileNotFoundError):
     """A required member table is absent from the feed."""
 
 
-def _member_path(feed: str, member: str) -> str:
-    return f"{feed.rstrip('/')}/{member}.txt"
-
-
 def _is_zip(feed: str) -> bool:
     return feed.lower().endswith(".zip")
 
 
-def _zip_members(spark: SparkSession, feed: str) -> list[str]:
-    def names(batches):
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    yield pd.DataFrame({"name": archive.namelist()})
-
-    raw = spark.read.format("binaryFile").load(feed).select("content")
-    return [r["name"] for r in raw.mapInPandas(names, "name string").collect()]
-
-
-def _unpack(spark: SparkSession, feed: str, member: str, members: list[str] | None) -> str:
-    """Copy a ZIP member to the shared work folder; returns its folder."""
-    if f"{member}.txt" not in (members if members is not None else _zip_members(spark, feed)):
-        raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive, archive.open(f"{member}.txt") as f:
-                    while block := f.read(UNPACK_BYTES) + f.readline():
-                        yield pa.RecordBatch.from_arrays([pa.array([block.removesuffix(b"\n")], pa.binary())], names=["value"])
-
-    path = new_work_path(spark, f"unpacked/{member}")
-    raw = spark.read.format("binaryFile").load(feed).select("content")
-    raw.mapInArrow(lines, "value binary").select(F.col("value").cast("string")).write.text(path)
-    return path
-
-
-def read_feed_table(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> DataFrame:
-    """One member of a feed, all columns as text in header order.
-
-    ``members`` may pass an archive's member list already read, so that the
-    archive is not listed again for every member.
-    """
+def member_paths(spark: SparkSession, feed: str, tables: list[str]) -> dict[str, str]:
+    """Where the text of each named table is; those that the feed lacks are left out."""
     if _is_zip(feed):
-        return read_headered_text(spark, _unpack(spark, feed, member, members))
-    path = _member_path(feed, member)
-    if not _exists(spark, path):
+        folder = new_work_path(spark, "unpacked")
+        there = set(member_names(spark, feed))
+        found = [name for name in tables if f"{name}.txt" in there]
+        if found:
+            lines = read_members(spark, feed, [f"{name}.txt" for name in found])
+            lines.select("member", F.col("lines").cast("string").alias("value")).write.partitionBy("member").text(folder)
+        paths = {name: f"{folder}/member={name}.txt" for name in found}
+    else:
+        paths = {name: f"{feed.rstrip('/')}/{name}.txt" for name in tables}
+    return {name: path for name, path in paths.items() if _exists(spark, path)}
+
+
+def read_feed_table(spark: SparkSession, feed: str, member: str) -> DataFrame:
+    """One member of a feed, all columns as text in header order."""
+    paths = member_paths(spark, feed, [member])
+    if not paths:
         raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
-    return read_headered_text(spark, path)
+    return read_headered_text(spark, paths[member])
 
 
 def typed_feed_table(df: DataFrame, table: str) -> DataFrame:
@@ -102,36 +64,29 @@ def typed_feed_table(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[exact_cast(c, types[c]) if c in types else F.col(f"`{c}`") for c in df.columns])
 
 
-def _feed_has(spark: SparkSession, feed: str, member: str, members: list[str] | None = None) -> bool:
-    if _is_zip(feed):
-        return f"{member}.txt" in (members if members is not None else _zip_members(spark, feed))
-    return _exists(spark, _member_path(feed, member))
-
-
 def ingest_feed(spark: SparkSession, feed: str, store: str) -> DataFrame:
     """Store every present feed table under its name, replacing older ones.
 
-    A missing required member, or text that does not fit its column's type,
-    fails before any stored table is replaced; missing optional calendars are
-    skipped.  Returns (table, n_rows, n_columns) read back from the store.
+    All tables change at once, when the last one is written.  A missing required
+    member, or text that does not fit its column's type, fails before that;
+    missing optional calendars are skipped.  Returns (table, n_rows, n_columns)
+    read back from the store.
     """
-    members = _zip_members(spark, feed) if _is_zip(feed) else None
+    paths = member_paths(spark, feed, [*REQUIRED_FEED_TABLES, *OPTIONAL_FEED_TABLES])
     for member in REQUIRED_FEED_TABLES:
-        if not _feed_has(spark, feed, member, members):
+        if member not in paths:
             raise MissingFeedMember(f"feed {feed} has no member {member}.txt")
-    present = list(REQUIRED_FEED_TABLES) + [m for m in OPTIONAL_FEED_TABLES if _feed_has(spark, feed, m, members)]
-    loaded = new_work_path(spark, "feed")
-    for member in present:
-        typed_feed_table(read_feed_table(spark, feed, member, members), member).write.parquet(table_path(loaded, member))
-    for member in present:
-        spark.read.parquet(table_path(loaded, member)).write.mode("overwrite").parquet(table_path(store, member))
-    return stored_table_report(spark, store, present)
+    loaded = new_snapshot_folder(store)
+    for member, path in paths.items():
+        typed_feed_table(read_headered_text(spark, path), member).write.parquet(table_path(loaded, member))
+    switch_tables(spark, store, loaded, list(paths))
+    return stored_table_report(spark, store, list(paths))
 
 
 def stored_table_report(spark: SparkSession, store: str, tables: list[str]) -> DataFrame:
-    parts = []
+    parts, stored = [], TransitTables(spark, store)
     for name in tables:
-        df = spark.read.parquet(table_path(store, name))
+        df = stored.table(name)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("table"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns")

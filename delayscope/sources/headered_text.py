@@ -1,8 +1,9 @@
 """Headered CSV text: a file, or a folder of parts, read by header name.
 
 Text is first scanned line by line for each part's header and for quoted values
-that go on in the next line.  Only tables that hold such values are read as
-whole files; all others are split across tasks.
+that may go on in the next line.  Tables that hold such values are cut into
+records first (see ``records``).  Either way all blocks of a file are read side
+by side.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delayscope.sources.records import ends_inside, read_records
+
 BOM = "\ufeff"
 READ_OPTIONS = {
     "header": "true",
@@ -48,18 +51,25 @@ def read_headered_text(spark: SparkSession, path: str) -> DataFrame:
     parts = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"), F.max(_open_quote()).alias("open"))
     layouts = parts.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"), F.max("open").alias("open")).collect()
     if len(layouts) < 2:
-        return _read(spark, path, any(r.open for r in layouts))
+        return _read(spark, path, any(r.open for r in layouts), layouts[0].header if layouts else "")
     # Spark names the files of rows as encoded addresses.
-    tables = [_read(spark, [unquote(f) for f in r.files], r.open) for r in sorted(layouts, key=lambda r: r.files[0])]
+    tables = [_read(spark, [unquote(f) for f in r.files], r.open, r.header) for r in sorted(layouts, key=lambda r: r.files[0])]
     out = tables[0]
     for table in tables[1:]:
         out = out.unionByName(table, allowMissingColumns=True)
     return out
 
 
-def _read(spark: SparkSession, paths: str | list[str], whole_files: bool) -> DataFrame:
+def _read(spark: SparkSession, paths: str | list[str], open_quotes: bool, header: str) -> DataFrame:
+    # A header that itself takes several lines needs its file whole.
+    whole_files = open_quotes and (ends_inside(header.removeprefix(BOM), False) or not header.strip())
     df = spark.read.options(**READ_OPTIONS).option("multiLine", str(whole_files).lower()).csv(paths)
-    return df.toDF(*[c.removeprefix(BOM) for c in df.columns])
+    names = [c.removeprefix(BOM) for c in df.columns]
+    if not open_quotes or whole_files:
+        return df.toDF(*names)
+    fields = [f"c{i}" for i in range(len(names))]
+    parsed = F.from_csv("record", ", ".join(f"{f} string" for f in fields), dict(READ_OPTIONS, multiLine="true"))
+    return read_records(spark, paths).select(parsed.alias("r")).select(*[F.col(f"r.{f}").alias(name) for f, name in zip(fields, names)])
 
 
 def exact_cast(name: str, kind: T.DataType, parsed: Column | None = None) -> Column:

@@ -26,14 +26,15 @@ def new_run_folder(root: str) -> str:
     return f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, root: str, run_folder: str) -> None:
+def replace_text(spark: SparkSession, root: str, name: str, text: str) -> None:
+    """Replace a small text file at once: readers see the old text or the new."""
     jvm = spark.sparkContext._jvm
     fs, _ = _fs(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/.{POINTER}.{uuid.uuid4().hex}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
-    out.write(bytearray(run_folder.rsplit("/", 1)[-1].encode("utf-8")))
+    out.write(bytearray(text.encode("utf-8")))
     out.close()
-    final = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}")
+    final = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
     # One rename that replaces the old pointer; it fails loudly if it cannot.
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
@@ -41,14 +42,21 @@ def publish(spark: SparkSession, root: str, run_folder: str) -> None:
     context.rename(fs.makeQualified(tmp), fs.makeQualified(final), options)
 
 
-def current_run_folder(spark: SparkSession, root: str) -> str | None:
-    fs, _ = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}")
-    if not fs.exists(pointer):
+def read_text(spark: SparkSession, root: str, name: str) -> str | None:
+    """The text that ``replace_text`` wrote last; None before that."""
+    fs, path = _fs(spark, f"{root.rstrip('/')}/{name}")
+    if not fs.exists(path):
         return None
-    stream = fs.open(pointer)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    name = reader.readLine()
-    reader.close()
-    return f"{root.rstrip('/')}/{name}"
+    stream = fs.open(path)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
+def publish(spark: SparkSession, root: str, run_folder: str) -> None:
+    replace_text(spark, root, POINTER, run_folder.rsplit("/", 1)[-1])
+
+
+def current_run_folder(spark: SparkSession, root: str) -> str | None:
+    name = read_text(spark, root, POINTER)
+    return name and f"{root.rstrip('/')}/{name}"

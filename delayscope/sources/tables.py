@@ -1,17 +1,21 @@
 """Stored transit tables.
 
 A store is a folder with one Parquet table per name (``routes.parquet``,
-``delays.parquet``, ...).  Tables are read lazily, so Catalyst prunes columns
-and pushes filters into each scan.
+``delays.parquet``, ...), or one whose tables were loaded as snapshots (see
+``snapshots``).  Tables are read lazily, so Catalyst prunes columns and pushes
+filters into each scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from delayscope.sources.snapshots import snapshot_tables
+
 FEED_TABLES = ("routes", "trips", "stops", "stop_times", "calendar", "calendar_dates")
 REQUIRED_FEED_TABLES = ("routes", "trips", "stops", "stop_times")
 OPTIONAL_FEED_TABLES = ("calendar", "calendar_dates")
@@ -64,16 +68,23 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 
 @dataclass(frozen=True)
 class TransitTables:
-    """Lazy access to the tables of one store folder."""
+    """Lazy access to the tables of one store folder, all as of the first use."""
 
     spark: SparkSession
     store: str
 
+    @cached_property
+    def _snapshot(self) -> dict[str, str]:
+        return snapshot_tables(self.spark, self.store)
+
+    def path(self, name: str) -> str:
+        return self._snapshot.get(name) or table_path(self.store, name)
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.store, name))
+        return self.spark.read.parquet(self.path(name))
 
     def has(self, name: str) -> bool:
-        return _exists(self.spark, table_path(self.store, name))
+        return _exists(self.spark, self.path(name))
 
     @property
     def routes(self) -> DataFrame:

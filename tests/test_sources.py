@@ -8,6 +8,8 @@ import zipfile
 
 import pytest
 
+from delayscope.sources import archives
+from delayscope.sources import feed as feed_module
 from delayscope.sources.delays import ingest_delays
 from delayscope.sources.export import read_csv, write_csv
 from delayscope.sources.feed import MissingFeedMember, ingest_feed, read_feed_table
@@ -107,6 +109,43 @@ def test_text_that_is_no_number_fails_and_keeps_the_store(spark, scratch):
     assert t.routes.count() == 2 and sorted(r.stop_sequence or 0 for r in t.stop_times.collect()) == [0, 1]
 
 
+def test_a_stop_between_two_tables_leaves_the_old_store(spark, scratch, monkeypatch):
+    store = f"{scratch}/store"
+    ingest_feed(spark, make_feed_dir(f"{scratch}/old", MEMBERS), store)
+    reader = TransitTables(spark, store)
+    assert reader.trips.count() == 2
+    new = {name: text + (text.splitlines()[1] + "\n") * 5 for name, text in MEMBERS.items()}
+    write, written = feed_module.typed_feed_table, []
+
+    def stop_at_third(df, table):
+        written.append(table)
+        if len(written) == 3:
+            raise RuntimeError("stopped")
+        return write(df, table)
+
+    monkeypatch.setattr(feed_module, "typed_feed_table", stop_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest_feed(spark, make_feed_dir(f"{scratch}/new", new), store)
+    assert [TransitTables(spark, store).table(t).count() for t in ("routes", "trips", "stops", "stop_times")] == [2, 2, 2, 4]
+    monkeypatch.undo()
+    ingest_feed(spark, f"{scratch}/new", store)
+    assert [TransitTables(spark, store).table(t).count() for t in ("routes", "trips", "stops", "stop_times")] == [7, 7, 7, 9]
+    # Who began to read before the switch goes on with the tables of that time.
+    assert [reader.table(t).count() for t in ("routes", "stop_times")] == [2, 4]
+
+
+def test_archive_members_are_read_block_by_block(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 1000)
+    text = "a,b\n" + "".join(f"{i},é{i}\n" for i in range(3000))
+    path = make_zip(f"{scratch}/feed 1.zip", {"stops.txt": text, "other/x.txt": "a\n1\n", "empty.txt": ""})
+    assert archives.member_names(spark, path) == ["stops.txt", "other/x.txt", "empty.txt"]
+    blocks = archives.read_members(spark, path, ["stops.txt", "empty.txt"])
+    assert blocks.rdd.getNumPartitions() == 2
+    rows = blocks.collect()
+    assert b"\n".join(bytes(r.lines) for r in rows) + b"\n" == text.encode()
+    assert read_feed_table(spark, path, "stops").count() == 3000
+
+
 def test_ingest_feed_fails_on_missing_required_member(spark, scratch):
     members = {k: v for k, v in MEMBERS.items() if k != "stops.txt"}
     with pytest.raises(MissingFeedMember, match="stops.txt"):
