@@ -15,10 +15,10 @@ from delayscope.functions.measures import summed_events
 from delayscope.functions.ranking import top_k, with_rank
 from delayscope.operators import punctuality, scenario, scoring, timetable
 from delayscope.session import new_work_path
-from delayscope.sources.export import exported_row_counts, read_csv, write_csv
+from delayscope.sources.export import exported_row_counts, read_csv, read_export, write_csv, write_exports
 from delayscope.sources.feed import ingest_feed
 from delayscope.sources.delays import ingest_delays
-from delayscope.sources.publish import new_run_folder, publish
+from delayscope.sources.publish import current_run_folder, new_run_folder, publish
 from delayscope.sources.tables import TransitTables
 
 STOP_EXPORT_LIMIT = 5000
@@ -189,21 +189,35 @@ def end_to_end_refresh(spark: SparkSession, feed: str, delay_file: str, root: st
         "scenario_routes_delay": scenario.scenario_routes(t.routes, t.trips, delays),
         "scenario_summary": scenario.scenario_summary(t.routes, t.trips, delays),
     }
-    outputs = {name: _write(df, f"{out}/{name}") for name, df in tables.items()}
+    outputs = write_exports(tables, out)
     publish(spark, root, run)
     return exported_row_counts(spark, outputs, label="output")
 
 
-def management_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def publish_management_outputs(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Export what the management view shows, from one pass over the delays, and publish it when complete."""
+    t = TransitTables(spark, tables_dir)
+    delays, run = _summed(t.delays_or_empty()), new_run_folder(root)
+    tables = {
+        "prioritized_routes": scoring.route_priority(t.routes, t.trips, delays).orderBy("rank").select(*PRIORITIZED_COLUMNS),
+        "stop_hotspot_kpis": scoring.stop_hotspots(t.stops, t.stop_times, delays).orderBy("rank").select(*HOTSPOT_EXPORT_COLUMNS),
+        "scenario_summary": scenario.scenario_summary(t.routes, t.trips, delays),
+    }
+    write_exports(tables, f"{run}/exports")
+    publish(spark, root, run)
+
+
+def management_summary(spark: SparkSession, root: str) -> DataFrame:
     """The what-if totals, all ranked routes and all ranked stops in one long table.
 
-    The three outputs are exported first and collected whole from the written
-    files, as the management view reads them.  Rows are
+    Reads the outputs last published below ``root`` (by ``end_to_end_refresh`` or
+    ``publish_management_outputs``) and no stored table.  Rows are
     (section, rank, subject, metric, value).
     """
-    summary = scenario_report(spark, tables_dir, f"{out_dir}/scenario")
-    routes = route_prioritization_report(spark, tables_dir, f"{out_dir}/routes")
-    stops = stop_hotspot_report(spark, tables_dir, f"{out_dir}/stops")
+    run = current_run_folder(spark, root)
+    if run is None:
+        raise FileNotFoundError(f"nothing is published below {root}")
+    summary, routes, stops = (read_export(spark, f"{run}/exports", name) for name in ("scenario_summary", "prioritized_routes", "stop_hotspot_kpis"))
     totals = summary.select(
         F.lit("scenario").alias("section"), F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("subject"), "metric", "value",
@@ -221,4 +235,6 @@ def management_summary(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
 
 
 def run_management_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return management_summary(spark, tables_dir, new_work_path(spark, "management_summary"))
+    root = new_work_path(spark, "management_summary")
+    publish_management_outputs(spark, tables_dir, root)
+    return management_summary(spark, root)

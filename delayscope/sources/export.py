@@ -7,10 +7,16 @@ field and an empty text is ``""``, timestamps keep microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delayscope.sources.headered_text import spans_lines
+from delayscope.sources.publish import read_text, replace_text
+
+MANIFEST = "MANIFEST"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -53,3 +59,33 @@ def exported_row_counts(spark: SparkSession, outputs: dict[str, tuple[str, T.Str
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def write_exports(tables: dict[str, DataFrame], folder: str) -> dict[str, tuple[str, T.StructType]]:
+    """Write each table as CSV below ``folder``, with a manifest of their schemas and row counts.
+
+    The manifest comes last, so a folder that has one is complete.  Rows are
+    counted while they are written.  Returns path and schema by name.
+    """
+    about = {}
+    for name, df in tables.items():
+        seen = Observation()
+        write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{folder}/{name}")
+        about[name] = {"rows": seen.get["rows"], "schema": df.schema.jsonValue()}
+        spark = df.sparkSession
+    replace_text(spark, folder, MANIFEST, json.dumps(about, indent=1))
+    return {name: (f"{folder}/{name}", df.schema) for name, df in tables.items()}
+
+
+def exports(spark: SparkSession, folder: str) -> dict[str, tuple[int, T.StructType]]:
+    """Row count and schema of each table that ``write_exports`` left in a folder."""
+    about = json.loads(read_text(spark, folder, MANIFEST) or "{}")
+    return {name: (entry["rows"], T.StructType.fromJson(entry["schema"])) for name, entry in about.items()}
+
+
+def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A written table with its types, as the manifest states them."""
+    found = exports(spark, folder)
+    if name not in found:
+        raise FileNotFoundError(f"{folder} has no finished export {name}")
+    return read_csv(spark, f"{folder}/{name}", found[name][1])

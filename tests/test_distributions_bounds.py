@@ -90,7 +90,8 @@ def test_run_sql_binds_parameters(spark, data_root):
 
 def test_management_summary_collects_the_exports(spark, data_root, scratch):
     tables = f"{data_root}/odd"
-    rows = reports.management_summary(spark, tables, scratch).collect()
+    reports.publish_management_outputs(spark, tables, scratch)
+    rows = reports.management_summary(spark, scratch).collect()
     sections = pd.Series([r.section for r in rows]).value_counts().to_dict()
     t = TransitTables(spark, tables)
     n_routes = t.trips.join(t.routes, "route_id").select("route_id").distinct().count()

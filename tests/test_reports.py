@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from delayscope.plans.quality import write_checked
-from delayscope.plans.reports import REFRESH_OUTPUTS, end_to_end_refresh, kpi_export
+from delayscope.plans.reports import REFRESH_OUTPUTS, end_to_end_refresh, kpi_export, management_summary, publish_management_outputs
 from delayscope.operators.quality import delay_validation
-from delayscope.sources.export import CSV_OPTIONS, read_csv
+from delayscope.sources.export import CSV_OPTIONS, exports, read_csv, read_export
 from delayscope.sources.publish import current_run_folder
 from delayscope.sources.tables import FEED_TABLES, TransitTables
 
@@ -59,3 +60,17 @@ def test_validation_writes_valid_and_quarantine(spark, data_root, scratch):
     assert quarantine.where(F.col("issue").isNull()).count() == 0
     issues = {r.issue for r in quarantine.select("issue").distinct().collect()}
     assert issues <= {"bad_planned_time", "missing_delay", "unknown_trip", "route_mismatch", "actual_mismatch"}
+
+
+def test_management_view_reads_only_published_outputs(spark, data_root, scratch):
+    publish_management_outputs(spark, f"{data_root}/odd", f"{scratch}/published")
+    run = current_run_folder(spark, f"{scratch}/published")
+    view = management_summary(spark, f"{scratch}/published")
+    assert view.inputFiles() and not any(f"{data_root}/odd" in f for f in view.inputFiles()) and view.count() > 20
+    for name, (rows, schema) in exports(spark, f"{run}/exports").items():
+        table = read_export(spark, f"{run}/exports", name)
+        assert table.count() == rows and [f.dataType for f in table.schema] == [f.dataType for f in schema]
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, f"{run}/exports", "other")
+    with pytest.raises(FileNotFoundError):
+        management_summary(spark, f"{scratch}/elsewhere")
