@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from delayscope.operators import punctuality, quality
 from delayscope.sources.keyed import LatestRowTable
-from delayscope.sources.tables import DELAY_COLUMNS, TransitTables
+from delayscope.sources.tables import DELAY_COLUMNS, DELAYS_SCHEMA, TransitTables
 from delayscope.streaming import delays as live
+from delayscope.streaming.corrections import streaming_corrected_kpis, update_totals
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -122,3 +126,40 @@ def test_continuous_mode_keeps_running(spark, odd, scratch):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_corrections_replace_what_their_call_counted(spark, scratch):
+    # Made-up events: a correction moves a call to another route, one comes late, one is sent twice.
+    day, schema = dt.date(2025, 11, 3), DELAYS_SCHEMA
+
+    def event(trip, route, delay, minute, planned="08:00:00"):
+        return (day, trip, "A", route, planned, None, delay, None, dt.datetime(2025, 11, 3, 8, minute))
+
+    def measures(*batches):
+        for number, rows in batches:
+            update_totals(spark.createDataFrame(rows, schema), number, root)
+        folder = sorted(os.listdir(f"{root}/totals"))[-1]
+        return {(r.level, r.id): (r._n, r._n_delay, r._sum_delay, r._n_severe, r._n_on_time) for r in spark.read.parquet(f"{root}/totals/{folder}").collect()}
+
+    root = f"{scratch}/live"
+    got = measures((0, [event("t1", "r1", 6.0, 10), event("t2", "r1", None, 10, " 9:00:00")]))
+    assert got == {("route", "r1"): (2, 1, 6.0, 1, 0), ("stop", "A"): (2, 1, 6.0, 1, 0), ("hour", "8"): (1, 1, 6.0, 1, 0), ("hour", "9"): (1, 0, 0.0, 0, 0)}
+    correction = [event("t1", "r2", -1.0, 20), event("t1", "r1", 6.0, 10), event("t2", "r1", 3.0, 5, " 9:00:00")]
+    got = measures((1, correction))
+    assert got[("route", "r1")] == (1, 0, 0.0, 0, 0) and got[("route", "r2")] == (1, 1, -1.0, 0, 1) and got[("stop", "A")] == (2, 1, -1.0, 0, 1)
+    assert measures((1, correction)) == got  # the batch runs again after a stop
+    got = measures((2, [event("t2", "r2", 2.0, 30, "x")]), (3, correction))
+    assert ("route", "r1") not in got and ("hour", "9") not in got and got[("route", "r2")] == (2, 2, 1.0, 0, 1) and got[("hour", None)] == (1, 1, 2.0, 0, 0)
+
+
+def test_streams_without_arrivals_give_empty_tables(spark, odd, scratch):
+    os.makedirs(f"{scratch}/landing")
+    jobs = {
+        "ingest": lambda root: live.streaming_delay_ingest(spark, f"{scratch}/landing", odd.trips, root),
+        "corrected": lambda root: streaming_corrected_kpis(spark, f"{scratch}/landing", root),
+    }
+    for name in ("route_delay_kpis", "stop_delay_kpis", "hour_delay_kpis", "severe_delay_alerts", "delay_upsert"):
+        jobs[name] = lambda root, job=getattr(live, f"streaming_{name}"): job(spark, f"{scratch}/landing", root)
+    for name, job in jobs.items():
+        empty = job(f"{scratch}/{name}")
+        assert empty.collect() == [] and len(empty.columns) > 4, name
