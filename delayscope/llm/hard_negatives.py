@@ -23,7 +23,7 @@ from delayscope.session import new_work_path
 BLOCK_VECTORS = 1 << 15
 GROUP_ANCHORS = 1 << 15
 #: Blocks that a table of some size has at least, so that small tables are searched side by side.
-SOME_BLOCKS = 32
+SOME_BLOCKS = 8
 SOME_VECTORS = 1 << 10
 ROUND_GROWTH = 8
 ANY_SCORE = (-np.inf, np.inf)
@@ -54,7 +54,7 @@ def _search(blocks: DataFrame, n_blocks: int, asked: DataFrame, n_groups: int, s
     rank = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id"))
     best, begin, step = None, 0, 0
     while begin < n_blocks:
-        end = min(n_blocks, begin + (ROUND_GROWTH - 1) * ROUND_GROWTH**step)
+        end = min(n_blocks, begin + ROUND_GROWTH ** (step + 1))
         visitors = asked.withColumn("reached", F.transform("scores", lambda _: F.lit(None).cast("long")))
         if best is not None:
             last = best.where(F.col("rank") == k).groupBy("anchor_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "score"))).alias("_last"))

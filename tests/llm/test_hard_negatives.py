@@ -30,10 +30,11 @@ def mined(spark, rows):
     return sorted(map(tuple, mine_hard_negatives(table, F.col("vec_id") % 50 == 0).collect()))
 
 
-@pytest.mark.parametrize("block_vectors", [1 << 15, 40])
+@pytest.mark.parametrize("block_vectors", [1 << 15, 120])
 def test_hard_negatives_match_all_scores(spark, monkeypatch, block_vectors):
     monkeypatch.setattr(hard_negatives, "BLOCK_VECTORS", block_vectors)
     monkeypatch.setattr(hard_negatives, "GROUP_ANCHORS", 5)
+    monkeypatch.setattr(hard_negatives, "ROUND_GROWTH", 2)
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(0.1, 0.2, 12).tolist(), int(rng.integers(4))) for i in range(400)]
     rows += [(400 + i, rows[i % 3][1], i % 4) for i in range(60)]  # ties
