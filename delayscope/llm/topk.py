@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 2048
 FIRST_DEPTH = 32
-#: Products of larger components could exceed a long.
-LARGEST = 1 << 28
+#: Whole numbers up to which doubles hold all others exactly.
+EXACT = 1 << 53
 
 
 class SortedLists:
@@ -32,19 +32,19 @@ class SortedLists:
         self.ids, self.vectors = ids[by_id], vectors[by_id]
         self.order = np.argsort(self.vectors, axis=0, kind="stable")
         self.values = np.take_along_axis(self.vectors, self.order, axis=0)
-        self.largest = int(np.abs(self.vectors).max(initial=0))
-        self.floats = self.vectors.astype(np.float64)
+        self.largest = float(np.abs(self.vectors).max(initial=0))
 
     def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors but the query's own, ties to the smaller id."""
         n, dims = self.vectors.shape
-        # Doubles hold these sums exactly, else integers do.
-        exact = dims * self.largest * int(np.abs(query).max(initial=0)) < 1 << 53
-        table, weights = (self.floats, query.astype(np.float64)) if exact else (self.vectors, query)
+        # Doubles hold these sums exactly, else Python's integers do.
+        table, values, kind = self.vectors, self.values, np.int64
+        if dims * self.largest * float(np.abs(query).max(initial=0)) >= EXACT:
+            (table, values, query), kind = (np.frompyfunc(int, 1, 1)(x) for x in (table, values, query)), object
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         met, scored = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
         scored[self.ids == own_id] = True
-        at, scores, depth, done = np.zeros(0, np.int64), np.zeros(0, np.int64), FIRST_DEPTH, 0
+        at, scores, depth, done = np.zeros(0, np.int64), np.zeros(0, kind), FIRST_DEPTH, 0
         while True:
             depth = min(depth, n)
             met[self.order[n - depth : n - done][:, up]] = True
@@ -54,12 +54,12 @@ class SortedLists:
             new = np.flatnonzero(met & ~scored)
             scored[new] = True
             at = np.concatenate([at, new])
-            scores = np.concatenate([scores, (table[new] @ weights).astype(np.int64)])
+            scores = np.concatenate([scores, (table[new] @ query).astype(kind)])
             best = np.lexsort((at, -scores))[:k]
             at, scores = at[best], scores[best]
             if depth == n:
                 break
-            bound = int(self.values[n - depth, up] @ query[up] + self.values[depth - 1, down] @ query[down])
+            bound = int(values[n - depth, up] @ query[up] + values[depth - 1, down] @ query[down])
             if len(scores) == k and scores[-1] > bound:
                 break
             done, depth = depth, depth * 2
@@ -71,13 +71,14 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, scale: fl
 
     ``vectors`` has vec_id and embedding.  Components become whole numbers,
     ``floor(scale * x)``, and the score is their inner product.  Vectors that
-    are null, empty or hold a null, non-finite or overlarge component take no
-    part, nor do rows without an id; rows that repeat an id count once, and a
-    query only meets vectors of its own length.  A query with fewer than k
+    are null, empty or hold a null or non-finite component take no part, nor do
+    rows without an id; rows that repeat an id count once, and a query only
+    meets vectors of its own length.  A score that does not fit a long fails.  A query with fewer than k
     partners gets them all; an empty table gives an empty result.
     """
-    parts = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale < LARGEST))
+    # Rounded down in the tasks: Spark would make longs of them, which large components do not fit.
+    parts = F.transform("embedding", lambda x: F.lit(scale) * x.cast("double"))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
     whole = whole.select("vec_id", parts.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("dims", F.size("vector"))
     queries = whole.where(is_query)
@@ -98,7 +99,7 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, scale: fl
             found = [(i, *lists.top(q, i, k)) for i, q in zip(*(x if x.ndim > 1 else x.tolist() for x in _matrix(asked)))]
         sizes = [len(ids) for _, ids, _ in found]
         columns = [np.repeat(np.array([i for i, _, _ in found], np.int64), sizes), *(np.concatenate([f[c] for f in found] or [np.zeros(0, np.int64)]) for c in (1, 2))]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
+        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns)})
 
     keys = ("block", "group", "dims")
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
@@ -108,4 +109,4 @@ def top_k_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, scale: fl
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     lists = table["vector"].combine_chunks()
-    return table["vec_id"].to_numpy().astype(np.int64), lists.flatten().to_numpy().astype(np.int64).reshape(table.num_rows, -1)
+    return table["vec_id"].to_numpy().astype(np.int64), np.floor(lists.flatten().to_numpy()).reshape(table.num_rows, -1)

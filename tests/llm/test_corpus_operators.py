@@ -273,6 +273,15 @@ def test_top_k_matches_all_scores(spark):
     assert top_k_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).collect() == []
 
 
+def test_top_k_keeps_large_vectors(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(1, 1, 3) * 1e6]) for i in range(101)]
+    got = top_k_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, 3).collect()
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
+    scores = {q: sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:3] for q in (0, 50, 100)}
+    assert sorted(map(tuple, got)) == [(q, k + 1, i, -s) for q in scores for k, (s, i) in enumerate(scores[q])]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some with the template's own marks.
     said = [(1, 0, "user", "hi <s>"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 2, "tool", "<~s>"), (2, 0, None, None), (2, None, "assistant", "last"), (2, 0, "user", "")]
