@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.operators import calendar, quality, stations, trips
+from delayscope.operators import calendar, quality, revisions, stations, trips
 from delayscope.session import new_work_path
 from delayscope.sources.tables import TransitTables
 
@@ -82,6 +82,10 @@ def run_bunching_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.bunching_counts(t.delays, t.trips, threshold_min=2.0)
 
 
+def run_kpi_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.kpi_revisions(_t(spark, tables_dir).delays, publish_after_hours=30)
+
+
 def run_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.late_event_report(_t(spark, tables_dir).delays, limit_min=60.0)
 
