@@ -16,11 +16,11 @@ import numpy as np
 CLASS_WORDS = 32
 STATE = 16
 WINDOW = 32
-STREAMS = 64
+STREAMS = 256
 EPOCHS = 3
 #: Words that are held and dealt to the streams together, about.
 PIECE_WORDS = 1 << 18
-RATE = 0.01
+RATE = 0.02
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -28,12 +28,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-probability of each row's own column; all columns' probabilities are the second result by the third."""
-    x = x - x.max(axis=1, keepdims=True)
-    out = x[np.arange(len(x)), own]
+    """Log-probability of each column's own row; all rows' probabilities are the second result by the third."""
+    x -= x.max(axis=0)
+    out = np.take(x, own * x.shape[1] + np.arange(x.shape[1]))
     np.exp(x, out=x)
-    total = x.sum(axis=1, keepdims=True)
-    return out - np.log(total[:, 0]), x, total
+    total = x.sum(axis=0)
+    return out - np.log(total), x, total
+
+
+def _errors(shares: np.ndarray, total: np.ndarray, own: np.ndarray) -> np.ndarray:
+    shares /= total
+    shares.reshape(-1)[own * shares.shape[1] + np.arange(shares.shape[1])] -= 1
+    return shares
 
 
 @dataclass
@@ -69,40 +75,48 @@ class GatedNetwork:
         head = counts[: self.n_head]
         self.values["word_bias"].reshape(-1)[: self.n_head] = np.log(head / classes[np.arange(self.n_head) // CLASS_WORDS])
 
-    def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        given, carried = self.values["inputs"][words], state @ self.values["carry"]
-        gates = _sigmoid(given[:, : 2 * STATE] + carried[:, : 2 * STATE])
-        keep, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE :] + reset * carried[:, 2 * STATE :])
-        return new + keep * (state - new), keep, reset, new, carried[:, 2 * STATE :]
+    def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """State after one word for every text, from what the word gives and the state before; texts are columns."""
+        carried = self.values["carry"].T @ state
+        gates = _sigmoid(given[: 2 * STATE] + carried[: 2 * STATE])
+        new = np.tanh(given[2 * STATE :] + gates[STATE:] * carried[2 * STATE :])
+        return new + gates[:STATE] * (state - new), gates, new, carried[2 * STATE :]
 
     def log_probabilities(self, states: np.ndarray, words: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural logarithm of each word number's probability; with ``slopes`` also what the states should change."""
-        v, own = self.values, self.classes(words)
-        out, shares, total = _softmax(states @ v["classes"] + v["class_bias"], own)
+        """Natural logarithm of each word number's probability; with ``slopes`` also what the states should change.
+
+        ``states`` has a column for each word.
+        """
+        v = self.values
+        # Words in order: head words first, and those of a class side by side.
+        order = np.argsort(words.astype(np.uint16), kind="stable")
+        words, states = words[order], np.take(states, order, axis=1)
+        own = self.classes(words)
+        logs, shares, total = _softmax(v["classes"].T @ states + v["class_bias"][:, None], own)
         back = None
         if slopes is not None:
-            error = shares / total
-            error[np.arange(len(words)), own] -= 1
-            slopes["classes"] += states.T @ error
-            slopes["class_bias"] += error.sum(axis=0)
-            back = error @ v["classes"].T
-        order = np.argsort(own, kind="stable")
-        limits = np.searchsorted(own[order], np.arange(self.head_classes + 1))
-        for c in range(self.head_classes):
-            at = order[limits[c] : limits[c + 1]]
-            if not len(at):
-                continue
-            held, place = states[at], words[at] % CLASS_WORDS
-            logs, shares, total = _softmax(held @ v["words"][c] + v["word_bias"][c], place)
-            out[at] += logs
-            if slopes is not None:
-                error = shares / total
-                error[np.arange(len(at)), place] -= 1
-                slopes["words"][c] += held.T @ error
-                slopes["word_bias"][c] += error.sum(axis=0)
-                back[at] += error @ v["words"][c].T
-        return out, back
+            error = _errors(shares, total, own)
+            slopes["classes"] += states @ error.T
+            slopes["class_bias"] += error.sum(axis=1)
+            back = v["classes"] @ error
+        limits = np.searchsorted(own, np.arange(self.head_classes + 1))
+        place = words[: limits[-1]] % CLASS_WORDS
+        present = [(c, slice(limits[c], limits[c + 1])) for c in np.flatnonzero(np.diff(limits))]
+        x = np.empty((CLASS_WORDS, limits[-1]), np.float32)
+        for c, at in present:
+            np.add(v["words"][c].T @ states[:, at], v["word_bias"][c][:, None], out=x[:, at])
+        if present:
+            more, shares, total = _softmax(x, place)
+            logs[: limits[-1]] += more
+        if slopes is not None and present:
+            error = _errors(shares, total, place)
+            for c, at in present:
+                slopes["words"][c] += states[:, at] @ error[:, at].T
+                slopes["word_bias"][c] += error[:, at].sum(axis=1)
+                back[:, at] += v["words"][c] @ error[:, at]
+        out, back_to = np.empty_like(logs), np.empty_like(order)
+        out[order], back_to[order] = logs, np.arange(len(order))
+        return out, None if back is None else np.take(back, back_to, axis=1)
 
     def learn(self, pieces: Iterable[np.ndarray], moments: dict[str, np.ndarray], done: float, total: float) -> tuple[int, float]:
         """Read texts once, as pieces of many word numbers that end with 0; returns how many words and steps.
@@ -115,7 +129,7 @@ class GatedNetwork:
             length = max(1, -(-len(words) // STREAMS))
             # Streams that overlap by a word and go round, so that each word is predicted from the one before.
             streams = words[(np.arange(min(STREAMS, len(words)))[:, None] * length + np.arange(-1, length)) % len(words)]
-            state = np.zeros((len(streams), STATE), np.float32)
+            state = np.zeros((STATE, len(streams)), np.float32)
             for at in range(0, length, WINDOW):
                 slopes, state = self._window(streams[:, at : at + WINDOW + 1], state)
                 done += 1
@@ -129,34 +143,37 @@ class GatedNetwork:
         return n, done - before
 
     def _window(self, words: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        steps, states = [], []
-        for t in range(words.shape[1] - 1):
-            state = state * (words[:, t] != 0)[:, None]  # a new text begins without a past
-            after, *parts = self.step(words[:, t], state)
-            steps.append((state, *parts))
-            states.append(after)
-            state = after
+        # Arrays are (steps, values, streams), or (values, words) where all steps are computed at once.
+        given, targets = words[:, :-1].T, words[:, 1:].T.reshape(-1)
+        steps, live = len(given), given != 0
+        before, after, new, carried = (np.empty((steps, *state.shape), np.float32) for _ in range(4))
+        gates = np.empty((steps, 2 * STATE, len(words)), np.float32)
+        for t in range(steps):
+            np.multiply(state, live[t], out=before[t])  # a new text begins without a past
+            state, gates[t], new[t], carried[t] = self.step(np.ascontiguousarray(self.values["inputs"][given[t]].T), before[t])
+            after[t] = state
         slopes = {k: np.zeros_like(v) for k, v in self.values.items()}
-        _, back = self.log_probabilities(np.concatenate(states), words[:, 1:].T.reshape(-1), slopes)
-        back = back.reshape(len(states), len(words), STATE)
-        before, keep, reset, new, carried = (np.stack(x) for x in zip(*steps))
-        to_new = (1 - keep) * (1 - new * new)
-        factors = np.stack([(before - new) * keep * (1 - keep), to_new * carried * reset * (1 - reset), to_new * reset], axis=2)
-        live = (words[:, :-1] != 0).T[:, :, None]
-        later, through = np.zeros_like(state), np.zeros((len(states), len(words), 3 * STATE), np.float32)
-        back_through = np.ascontiguousarray(self.values["carry"].T)
-        for t in range(len(states) - 1, -1, -1):
-            back[t] += later
-            np.multiply(back[t][:, None], factors[t], out=through[t].reshape(len(words), 3, STATE))
-            later = (back[t] * keep[t] + through[t] @ back_through) * live[t]
-        slopes["carry"] += before.reshape(-1, STATE).T @ through.reshape(-1, 3 * STATE)
-        through[:, :, 2 * STATE :] = back * to_new
-        given = words[:, :-1].T.reshape(-1)
-        order = np.argsort(given, kind="stable")
+        _, back = self.log_probabilities(_flat(after), targets, slopes)
+        back = np.ascontiguousarray(back.reshape(STATE, steps, -1).swapaxes(0, 1))
+        later, through = np.zeros_like(state), np.empty((steps, 3, *state.shape), np.float32)
+        for t in range(steps - 1, -1, -1):
+            keep, reset = gates[t, :STATE], gates[t, STATE:]
+            slope = back[t]
+            slope += later
+            to_new = slope * (1 - keep) * (1 - new[t] * new[t])
+            np.multiply(slope * (before[t] - new[t]), keep * (1 - keep), out=through[t, 0])
+            np.multiply(to_new * carried[t], reset * (1 - reset), out=through[t, 1])
+            np.multiply(to_new, reset, out=through[t, 2])
+            later = (slope * keep + self.values["carry"] @ through[t].reshape(3 * STATE, -1)) * live[t]
+            back[t] = to_new
+        through = _flat(through.reshape(steps, 3 * STATE, -1))
+        slopes["carry"] += _flat(before) @ through.T
+        through[2 * STATE :] = _flat(back)
+        given = given.reshape(-1)
+        order = np.argsort(given.astype(np.uint16), kind="stable")
         first = np.flatnonzero(np.diff(given[order], prepend=-1))
-        slopes["inputs"][given[order[first]]] = np.add.reduceat(through.reshape(-1, 3 * STATE)[order], first, axis=0)
-        n = len(states) * len(words)
-        return {k: np.clip(v / n, -0.1, 0.1) for k, v in slopes.items()}, state
+        slopes["inputs"][given[order[first]]] = np.add.reduceat(np.take(through, order, axis=1), first, axis=1).T
+        return {k: np.clip(v / len(order), -0.1, 0.1) for k, v in slopes.items()}, state
 
     def score(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each text; text i is ``words[first[i]:first[i + 1]]``."""
@@ -165,22 +182,28 @@ class GatedNetwork:
         starts, sizes = first[:-1][order], sizes[order]
         out = np.zeros(len(sizes))
         for at, to in _groups(sizes):
-            total, state = np.zeros(to - at), np.zeros((to - at, STATE), np.float32)
+            total, state = np.zeros(to - at), np.zeros((STATE, to - at), np.float32)
             before, begin, length = np.zeros(to - at, np.int64), starts[at:to], sizes[at:to]
             for t in range(0, int(length[0]) if len(length) else 0, WINDOW):
                 states, targets, rows = [], [], []
                 for k in range(t, min(t + WINDOW, int(length[0]))):
                     live = int(np.searchsorted(-length, -k, side="left"))  # longest first, so these are the ones not yet at their end
-                    state, before = self.step(before[:live], state[:live])[0], words[begin[:live] + k].astype(np.int64)
+                    given = np.ascontiguousarray(self.values["inputs"][before[:live]].T)
+                    state, before = self.step(given, state[:, :live])[0], words[begin[:live] + k].astype(np.int64)
                     states.append(state)
                     targets.append(before)
                     rows.append(np.arange(live))
-                logs, _ = self.log_probabilities(np.concatenate(states), np.concatenate(targets))
+                logs, _ = self.log_probabilities(np.concatenate(states, axis=1), np.concatenate(targets))
                 total += np.bincount(np.concatenate(rows), logs, to - at)
             out[order[at:to]] = total
         return out
 
 
+def _flat(x: np.ndarray) -> np.ndarray:
+    """(steps, values, streams) as (values, words)."""
+    return np.ascontiguousarray(x.swapaxes(0, 1)).reshape(x.shape[1], -1)
+
+
 def _joined(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Pieces put together until they are long enough to be read as many streams."""
     held: list[np.ndarray] = []
