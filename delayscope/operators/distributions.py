@@ -9,6 +9,8 @@ very large event tables the ``approx_*`` operators use bounded-error sketches
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,15 +23,27 @@ PROFILE_SCHEMA = (
 )
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, n) of text columns, from one count of their combinations."""
+    together = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
+    counts = together.select("n", F.inline(pairs)).where(F.col("value").isNotNull())
+    return counts.groupBy("column", "value").agg(F.sum("n").alias("n")) if len(columns) > 1 else counts.select("column", "value", "n")
+
+
+def profile_columns(df: DataFrame, fixed_by: dict[str, list[str]] | None = None) -> DataFrame:
     """One row of descriptive statistics per column of ``df``.
 
     Text columns get count, unique, top (most frequent, ties by smallest
     value) and freq.  Numeric columns get count, mean, sample deviation, min,
     interpolated quartiles and max.  Date and timestamp columns get count and
-    their extremes as ISO text.  Text columns are profiled in one pass: the
-    table is unpivoted to (column, value) and counted per pair with map-side
-    combining, so a frequent value is one partial count per task.
+    their extremes as ISO text.
+
+    Each text column is counted on its own, with map-side combining, so a scan
+    reads that column only and no row is copied.  ``fixed_by`` names text
+    columns that another one determines, such as the names of a route by its
+    id: they are counted together and read from those few counts.  Where that
+    does not hold, results are the same and only the counts are more.
     """
     spark = df.sparkSession
     fields = df.schema.fields
@@ -38,8 +52,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
     temporal = [f for f in fields if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))]
     parts = []
     if text:
-        pairs = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in text])))
-        counts = pairs.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        groups = [[key, *[c for c in others if c in text]] for key, others in (fixed_by or {}).items() if key in text]
+        grouped = {c for group in groups for c in group}
+        groups += [[c] for c in text if c not in grouped]
+        counts = reduce(DataFrame.unionByName, [_value_counts(df, group) for group in groups])
         best = counts.groupBy("column").agg(
             F.sum("n").alias("count"),
             F.count(F.lit(1)).alias("unique"),

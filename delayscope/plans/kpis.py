@@ -158,7 +158,8 @@ def run_worst_routes_by_share(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return dist.profile_columns(punctuality.enrich_delays(t.delays, t.routes))
+    names = {"route_id": ["route_short_name", "route_long_name"]}
+    return dist.profile_columns(punctuality.enrich_delays(t.delays, t.routes), names)
 
 
 def run_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,12 @@ def test_management_summary_collects_the_exports(spark, data_root, scratch):
     assert sections == {"scenario": 4, "route_priority": n_routes, "stop_hotspot": n_stops}
     for section, n in (("route_priority", n_routes), ("stop_hotspot", n_stops)):
         assert sorted(r["rank"] for r in rows if r.section == section) == list(range(1, n + 1))
+
+
+def test_profile_is_the_same_with_columns_fixed_by_another(spark):
+    # Made-up rows: "b" follows "a" but for one row, and both have nulls and ties.
+    rows = [("x", "1", "p"), ("x", "1", "q"), ("y", "2", "q"), ("y", "1", None), (None, "2", "p"), ("z", None, "p")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    plain = {r.column: r for r in distributions.profile_columns(df).collect()}
+    assert {r.column: r for r in distributions.profile_columns(df, {"a": ["b"]}).collect()} == plain
+    assert [tuple(plain[c][1:5]) for c in "abc"] == [(5, 3, "x", 2), (5, 2, "1", 3), (5, 2, "p", 3)]
