@@ -18,11 +18,19 @@ def write_checked(df: DataFrame, out_dir: str) -> DataFrame:
     """Write clean rows to ``valid`` and failing rows to ``quarantine``.
 
     One pass: rows are written partitioned by outcome, and the two tables are
-    the two partitions.  Returns all rows, read back, with their issue.
+    the two partitions.  Each task keeps a file of both open, so it need not
+    sort its rows by outcome first, which would hold them all in memory.
+    Returns all rows, read back, with their issue.
     """
-    outcome = F.when(F.col("issue").isNull(), "valid").otherwise("quarantine")
-    df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
     spark = df.sparkSession
+    outcome = F.when(F.col("issue").isNull(), "valid").otherwise("quarantine")
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(open_files)
+    spark.conf.set(open_files, "2")
+    try:
+        df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    finally:
+        spark.conf.set(open_files, before)
     return spark.read.parquet(out_dir).select(*df.columns)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +66,27 @@ def test_validation_writes_valid_and_quarantine(spark, data_root, scratch):
     assert issues <= {"bad_planned_time", "missing_delay", "unknown_trip", "route_mismatch", "actual_mismatch"}
 
 
+WRITES_CHECKED_ROWS = """
+import sys
+from pyspark.sql import functions as F
+from delayscope.plans.quality import write_checked
+from delayscope.session import build_session
+folder = sys.argv[1]
+spark = build_session("local[1]", extra_conf={"spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}", "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"})
+write_checked(spark.range(100_000).withColumn("issue", F.when(F.col("id") % 3 == 0, "late")), f"{folder}/checked")
+spark.stop()
+"""
+
+
+def test_checked_rows_are_written_without_holding_them(scratch):
+    subprocess.run([sys.executable, "-c", WRITES_CHECKED_ROWS, scratch], check=True, timeout=120, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    (log,) = (p for p in Path(scratch).iterdir() if p.is_file() and not p.name.startswith("."))
+    events = [json.loads(line) for line in log.read_text().splitlines()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) == 100_000
+    assert max(t["Peak Execution Memory"] for t in tasks) == 0
+
+
 def test_management_view_reads_only_published_outputs(spark, data_root, scratch):
     publish_management_outputs(spark, f"{data_root}/odd", f"{scratch}/published")
     run = current_run_folder(spark, f"{scratch}/published")
