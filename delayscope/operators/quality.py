@@ -10,7 +10,7 @@ any order and be replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.service_time import service_seconds
@@ -73,27 +73,28 @@ def stop_times_validation(stop_times: DataFrame, trips: DataFrame, stops: DataFr
     """Every scheduled call with the first failed check as ``issue``.
 
     Checks: unknown_trip, unknown_stop, bad_time, repeated_row (every exact
-    copy but one).  Each distinct row is counted and checked once, and its
-    copies are written out again with the first one kept.
+    copy but one).  Copies are numbered side by side after one shuffle of the
+    rows; a count of distinct rows would hold those of a whole file split in
+    each task's memory.
     """
     cols = list(STOP_TIME_COLUMNS)
-    counted = stop_times.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = Window.partitionBy(*cols).orderBy("trip_id")
     with_refs = (
-        counted.join(trips.select("trip_id", F.lit(True).alias("_trip_ok")).distinct(), "trip_id", "left")
+        stop_times.select(*cols, F.row_number().over(copies).alias("_copy"))
+        .join(trips.select("trip_id", F.lit(True).alias("_trip_ok")).distinct(), "trip_id", "left")
         .join(stops.select("stop_id", F.lit(True).alias("_stop_ok")).distinct(), "stop_id", "left")
     )
 
     def bad(c):
         return F.col(c).isNotNull() & service_seconds(c).isNull()
 
-    early = (
+    issue = (
         F.when(F.col("_trip_ok").isNull(), "unknown_trip")
         .when(F.col("_stop_ok").isNull(), "unknown_stop")
         .when(bad("arrival_time") | bad("departure_time"), "bad_time")
+        .when(F.col("_copy") > 1, "repeated_row")
     )
-    copies = with_refs.withColumn("_early", early).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-    issue = F.coalesce(F.col("_early"), F.when(F.col("_copy") > 1, F.lit("repeated_row")))
-    return copies.select(*cols, issue.alias("issue"))
+    return with_refs.select(*cols, issue.alias("issue"))
 
 
 def feed_integrity_report(

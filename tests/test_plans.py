@@ -6,6 +6,7 @@ import pytest
 
 from delayscope.functions.measures import summed_events
 from delayscope.operators import punctuality
+from delayscope.operators import quality as operators
 from delayscope.plans import kpis, quality
 from delayscope.sources.tables import TransitTables
 from tests.compare import assert_same_rows, rows_of
@@ -32,6 +33,12 @@ def test_no_python_and_no_cross_join(spark, data_root, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_repeated_calls_are_found_without_a_table_of_all_rows(spark, data_root):
+    t = TransitTables(spark, f"{data_root}/sf0.01")
+    plan = executed_plan(operators.stop_times_validation(t.stop_times, t.trips, t.stops))
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "arrival_time" in line]
+
+
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = executed_plan(kpis.run_hour_delay_kpis(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<planned_arrival:string,delay_min:double>" in plan
