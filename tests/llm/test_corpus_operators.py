@@ -173,6 +173,18 @@ def test_permutation_is_one_to_one(n):
     assert sorted(permute(np.arange(n), n, 9).tolist()) == list(range(n))
 
 
+def test_toxicity_is_learned_outside_the_driver(spark, monkeypatch):
+    def refuse(*_):
+        raise MemoryError
+
+    monkeypatch.setattr("delayscope.llm.toxicity.fit", refuse)  # holds in this process, not in those of tasks
+    table = spark.createDataFrame([(i, "good word" if i % 2 else "bad word", 1 - i % 2) for i in range(100)], "doc_id long, text string, toxic int")
+    for rows in (table, table.limit(0)):
+        model = train(rows, rows.select("doc_id", "toxic"), F.lit(True))
+        scores = {r.doc_id % 2: r.score for r in toxicity(table, model).collect()}
+        assert scores[0] > scores[1] if rows is table else scores[0] == scores[1]
+
+
 def test_toxicity_on_held_out_documents(spark, empty):
     rng = random.Random(8)
     rows = []
