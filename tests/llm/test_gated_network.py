@@ -48,6 +48,13 @@ def test_scores_equal_a_plain_forward_pass(network):
     assert got == pytest.approx([plain_log_probability(network, t) for t in texts], rel=1e-4)
 
 
+def test_values_too_large_for_exponentials_still_give_scores(network):
+    network.values["class_bias"] += np.float32(200)
+    network.values["word_bias"] -= np.float32(200)
+    got = network.score(np.array([3, 71, 0], np.uint16), np.array([0, 3]))
+    assert got == pytest.approx([plain_log_probability(network, [3, 71, 0])], rel=1e-4)
+
+
 def test_no_texts_give_no_scores(network):
     assert len(network.score(np.zeros(0, np.uint16), np.zeros(1, np.int64))) == 0
 
