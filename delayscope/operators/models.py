@@ -21,7 +21,7 @@ from __future__ import annotations
 from statistics import NormalDist
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.service_time import service_hour
 from delayscope.operators.quality import latest_per_key
+from delayscope.session import new_work_path
 
 TRAIN_UNTIL = "2025-11-23"
 FEATURES = ("route_id", "stop_id", "hour", "weekday")
@@ -71,9 +72,14 @@ def severe_delay_classifier(
     # the (eager) fit only and released right after.
     train = hasher.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = lr.fit(train)
+        fitted = lr.fit(train)
     finally:
         train.unpersist()
+    # A fitted model holds its session, which cannot be sent to executors once
+    # any query of it was observed; a stored one holds the coefficients only.
+    path = new_work_path(delays.sparkSession, "severe_delay_classifier")
+    fitted.save(path)
+    model = LogisticRegressionModel.load(path)
     scored = model.transform(hasher.transform(test))
     return scored.select(
         "service_date", "trip_id", "stop_id", vector_to_array("probability").getItem(1).alias("p_severe")

@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from delayscope.operators import models, network
@@ -117,3 +118,18 @@ def test_models_beat_route_baselines(spark, data_root, dataset):
     assert errors.model <= errors.base + 1e-12
     again = models.severe_delay_classifier(delays)
     assert again.exceptAll(p).count() == 0
+
+
+def test_classifier_scores_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up arrivals: route A is late, route B on time.
+    delays = spark.range(112).selectExpr(
+        "date_add(date '2025-11-03', cast(id div 4 as int)) AS service_date", "concat('t', id) AS trip_id", "'S1' AS stop_id",
+        "if(id % 2 = 0, 'A', 'B') AS route_id", "'08:00:00' AS planned_arrival", "'08:00:00' AS actual_arrival",
+        "if(id % 2 = 0, 9.0D, 0.0D) AS delay_min", "'on_time' AS reason", "timestamp '2025-12-01 00:00:00' AS recorded_at",
+    )
+    scores = {r.trip_id: r.p_severe for r in models.severe_delay_classifier(delays, max_iter=5).collect()}
+    assert len(scores) == 28
+    assert all((p > 0.5) == (int(trip[1:]) % 2 == 0) for trip, p in scores.items())
